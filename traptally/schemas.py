@@ -100,7 +100,7 @@ TASKS_JSON = (
     "answers:array<struct<label:string>>,"
     "tools:array<struct<type:string,label:string,"
     "details:array<struct<type:string,question:string,answers:array<struct<label:string>>>>>>,"
-    "choicesOrder:array<string>,choices:map<string,struct<label:string>>,"
+    "choicesOrder:array<string>,choices:map<string,struct<label:string,questionsOrder:array<string>>>,"
     "questionsOrder:array<string>,"
     "questions:map<string,struct<label:string,multiple:boolean,answersOrder:array<string>,"
     "answers:map<string,struct<label:string>>>>>>"
