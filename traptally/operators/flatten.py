@@ -41,16 +41,21 @@ def mark_rows(cls: DataFrame, task: str | None = SURVEY_TASK, outer: bool = Fals
     tasks = C.annotation_tasks()
     if task is not None:
         tasks = F.filter(tasks, lambda t: t.getField("task") == F.lit(task))
-    # A mark list per task, tagged with its task key; then all marks in order.
+    # A mark list per task, tagged with its task key. Each element keeps its
+    # position in the task's own list; elements without a choice are dropped
+    # after numbering, so indexes match the raw list.
     per_task = F.transform(tasks, lambda t: F.struct(
         t.getField("task").alias("task"),
-        F.filter(C.mark_list(t.getField("value")),
-                 lambda m: m.getField("choice").isNotNull()).alias("marks")))
-    # posexplode over tasks then marks keeps each mark's index within its own list.
+        F.filter(F.transform(C.mark_list(t.getField("value")),
+                             lambda m, i: F.struct(i.alias("i"), m.alias("m"))),
+                 lambda e: e.getField("m").getField("choice").isNotNull()).alias("marks")))
     gen_t = F.explode_outer if outer else F.explode
-    gen_m = F.posexplode_outer if outer else F.posexplode
+    gen_m = F.explode_outer if outer else F.explode
     out = (cls.select("*", gen_t(per_task).alias("__tm"))
-              .select("*", gen_m(F.col("__tm").getField("marks")).alias("mark_index", "__m")))
+              .select("*", gen_m(F.col("__tm").getField("marks")).alias("__im"))
+              .withColumn("mark_index", F.col("__im").getField("i"))
+              .withColumn("__m", F.col("__im").getField("m"))
+              .drop("__im"))
     return (out.withColumn("task", F.col("__tm").getField("task"))
                .withColumn("choice", F.col("__m").getField("choice"))
                .withColumn("answers", F.when(F.col("__m").isNotNull(),
