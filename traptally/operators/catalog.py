@@ -23,12 +23,18 @@ CATALOG_COLUMNS = ["workflow_id", "version_major", "version_minor", "language",
 
 
 def versions_in_use(cls: DataFrame) -> DataFrame:
-    """Distinct (workflow_id, major, minor) of the classifications."""
-    return (cls.select("workflow_id", "workflow_version").distinct()
-               .select("workflow_id", C.version_major().alias("version_major"),
-                       C.version_minor().alias("version_minor"))
-               .filter(F.col("version_major").isNotNull() & F.col("version_minor").isNotNull())
-               .distinct())
+    """Distinct (workflow_id, major, minor) of the classifications.
+
+    The list is resolved once and returned as a small local DataFrame: it is
+    bounded by the number of questionnaire versions ever published, and every
+    catalog branch reuses it instead of re-scanning the classifications.
+    """
+    found = (cls.select("workflow_id", "workflow_version").distinct()
+                .select("workflow_id", C.version_major().alias("version_major"),
+                        C.version_minor().alias("version_minor"))
+                .filter(F.col("version_major").isNotNull() & F.col("version_minor").isNotNull())
+                .distinct())
+    return found.sparkSession.createDataFrame(found.collect(), found.schema)
 
 
 def versioned_tasks(versions: DataFrame, workflows: DataFrame, contents: DataFrame,

@@ -16,6 +16,10 @@ from traptally.functions import columns as C
 from traptally.operators import scope as S
 
 FIRST_ORDER = ["classification_id", "created_at", "annotations", "metadata"]
+# Remaining columns break ties between rows equal in FIRST_ORDER (re-exported
+# copies that differ elsewhere), so the kept row never depends on row order.
+TIE_ORDER = ["user_id", "user_ip", "subject_data", "subject_ids", "user_name", "workflow_id",
+             "workflow_name", "workflow_version", "gold_standard", "expert"]
 # The project-report key: one row per volunteer, subject and workflow version.
 VERSION_KEY = ["user_name", "__subject", "workflow_id", "workflow_version"]
 # The SQL-chain key: one row per subject and volunteer, across all workflows.
@@ -23,7 +27,7 @@ PAIR_KEY = ["__subject", "user_name"]
 
 
 def _ranked(cls: DataFrame, key) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in FIRST_ORDER])
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in FIRST_ORDER + TIE_ORDER])
     return cls.withColumn("__subject", C.subject_id()).withColumn("__rank", F.row_number().over(w))
 
 

@@ -14,7 +14,9 @@ WITH c AS (
 kept AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY user_name, subj, workflow_id, workflow_version
-                                 ORDER BY classification_id, created_at, annotations, metadata) AS rn
+                                 ORDER BY classification_id, created_at, annotations, metadata,
+      user_id NULLS FIRST, user_ip NULLS FIRST, subject_data NULLS FIRST, subject_ids NULLS FIRST, user_name NULLS FIRST,
+      workflow_id NULLS FIRST, workflow_name NULLS FIRST, workflow_version NULLS FIRST, gold_standard NULLS FIRST, expert NULLS FIRST) AS rn
     FROM c WHERE workflow_id = 4471 AND vmaj = 52 AND live) WHERE rn = 1
 ),
 u AS (SELECT count(*) AS x FROM kept GROUP BY user_name),
