@@ -27,7 +27,8 @@ PAIR_KEY = ["__subject", "user_name"]
 
 
 def _ranked(cls: DataFrame, key) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in FIRST_ORDER + TIE_ORDER])
+    order = [c for c in FIRST_ORDER + TIE_ORDER if c in cls.columns]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return cls.withColumn("__subject", C.subject_id()).withColumn("__rank", F.row_number().over(w))
 
 

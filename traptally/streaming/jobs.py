@@ -193,8 +193,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental consensus ------------------------------------------------------------------
 
-_CANDIDATE_COLUMNS = ["classification_id", "user_name", "created_at", "workflow_id", "workflow_version",
-                      "annotations", "metadata", "subject_data", "subject_ids"]
+_CANDIDATE_COLUMNS = schemas.CLASSIFICATION_COLUMNS
 
 
 def _latest_version(spark: SparkSession, table_dir: str, before: int):
