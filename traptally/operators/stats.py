@@ -81,7 +81,7 @@ def project_statistics(scoped: DataFrame, kept: DataFrame) -> DataFrame:
                       F.max("classification_id").alias("max_classification_id"))
     ips = (rows.select("user_ip").filter(F.col("user_ip").isNotNull()).distinct()
               .agg(F.count(F.lit(1)).alias("n_ips")))
-    per_subject = rows.groupBy("subject").count()
+    per_subject = rows.filter(F.col("subject").isNotNull()).groupBy("subject").count()
     subj = distribution_stats(per_subject, "subject_class", with_n="n_subjects")
     per_user = rows.groupBy("user_name").agg(F.count(F.lit(1)).alias("count"),
                                              F.first("reg").alias("reg"))
@@ -148,7 +148,8 @@ def effort_summary(rows: DataFrame, max_minutes: float = 30.0) -> DataFrame:
 
 def subject_coverage(rows: DataFrame) -> DataFrame:
     """Classifications per photo: count of photos, mean, median, min and max."""
-    per_subject = rows.groupBy(C.subject_id().alias("subject")).count()
+    per_subject = (rows.select(C.subject_id().alias("subject")).filter(F.col("subject").isNotNull())
+                       .groupBy("subject").count())
     return per_subject.agg(F.count(F.lit(1)).alias("n_subjects"),
                            F.avg("count").alias("mean_per_subject"),
                            F.median("count").cast("double").alias("median_per_subject"),
