@@ -10,8 +10,6 @@ grow with the classification volume -- so joins against them broadcast.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,44 +56,50 @@ def _text(key) -> F.Column:
 
 def catalog_items(vt: DataFrame) -> DataFrame:
     """One labelled row per task item: questions, answers, instructions, tools,
-    choices, survey questions and answers, shortcut boxes."""
-    base = vt.withColumn("task_type", F.col("spec").getField("type"))
-    keys = ["workflow_id", "version_major", "version_minor", "language", "task", "task_type"]
+    choices, survey questions and answers, shortcut boxes.
+
+    Every item of a task is built in one projection with higher-order
+    functions and unnested by a single explode, so the whole catalog is one
+    narrow pass over the (small) versioned task table.
+    """
+    spec = F.col("spec")
+    ttype = spec.getField("type")
 
-    def item(df, kind, parent, key, position, label):
-        return df.select(*keys, F.lit(kind).alias("item_kind"), parent.cast("string").alias("parent_key"),
-                         key.cast("string").alias("item_key"), position.cast("int").alias("position"),
-                         _text(label).alias("label"))
+    def item(kind, parent, key, position, label_key):
+        return F.struct(F.lit(kind).alias("item_kind"), parent.cast("string").alias("parent_key"),
+                        key.cast("string").alias("item_key"), position.cast("int").alias("position"),
+                        label_key.cast("string").alias("label_key"))
 
     none = F.lit(None)
-    question_tasks = base.filter(F.col("task_type").isin("single", "multiple"))
-    drawing = base.filter(F.col("task_type") == "drawing")
-    survey = base.filter(F.col("task_type") == "survey")
-    shortcut = base.filter(F.col("task_type") == "shortcut")
-
-    def with_pos(df, arr):
-        return df.select("*", F.posexplode(arr).alias("__pos", "__el"))
-
-    parts = [
-        item(question_tasks, "question", none, F.col("task"), none, F.col("spec.question")),
-        item(with_pos(question_tasks, "spec.answers"), "answer", none, F.col("__pos"), F.col("__pos"),
-             F.col("__el.label")),
-        item(drawing, "instruction", none, F.col("task"), none, F.col("spec.instruction")),
-        item(with_pos(drawing, "spec.tools"), "tool", none, F.col("__pos"), F.col("__pos"),
-             F.col("__el.label")),
-        item(with_pos(survey, "spec.choicesOrder"), "choice", none, F.col("__el"), F.col("__pos"),
-             F.try_element_at(F.col("spec.choices"), F.col("__el")).getField("label")),
-        item(with_pos(survey, "spec.questionsOrder"), "survey_question", none, F.col("__el"), F.col("__pos"),
-             F.try_element_at(F.col("spec.questions"), F.col("__el")).getField("label")),
-        item(with_pos(shortcut, "spec.answers"), "shortcut", none, F.col("__pos"), F.col("__pos"),
-             F.col("__el.label")),
-    ]
-    q = (survey.select("*", F.explode("spec.questionsOrder").alias("__q"))
-               .withColumn("__qs", F.try_element_at(F.col("spec.questions"), F.col("__q"))))
-    qa = q.select("*", F.posexplode("__qs.answersOrder").alias("__pos", "__el"))
-    parts.append(item(qa, "survey_answer", F.col("__q"), F.col("__el"), F.col("__pos"),
-                      F.try_element_at(F.col("__qs.answers"), F.col("__el")).getField("label")))
-    return reduce(DataFrame.unionByName, parts)
+    empty = F.array().cast("array<struct<item_kind:string,parent_key:string,item_key:string,"
+                           "position:int,label_key:string>>")
+
+    def when_type(types, arr):
+        return F.when(ttype.isin(*types), F.coalesce(arr, empty)).otherwise(empty)
+
+    def positional(arr, kind):
+        return F.transform(arr, lambda x, i: item(kind, none, i, i, x.getField("label")))
+
+    choices = F.transform(spec.getField("choicesOrder"), lambda c, i: item(
+        "choice", none, c, i, F.try_element_at(spec.getField("choices"), c).getField("label")))
+    questions = F.transform(spec.getField("questionsOrder"), lambda q, i: item(
+        "survey_question", none, q, i, F.try_element_at(spec.getField("questions"), q).getField("label")))
+    answers = F.flatten(F.transform(spec.getField("questionsOrder"), lambda q, _: F.transform(
+        F.try_element_at(spec.getField("questions"), q).getField("answersOrder"), lambda a, j: item(
+            "survey_answer", q, a, j,
+            F.try_element_at(F.try_element_at(spec.getField("questions"), q).getField("answers"), a)
+             .getField("label")))))
+    all_items = F.concat(
+        when_type(["single", "multiple"], F.array(item("question", none, F.col("task"), none, spec.getField("question")))),
+        when_type(["single", "multiple"], positional(spec.getField("answers"), "answer")),
+        when_type(["drawing"], F.array(item("instruction", none, F.col("task"), none, spec.getField("instruction")))),
+        when_type(["drawing"], positional(spec.getField("tools"), "tool")),
+        when_type(["survey"], choices), when_type(["survey"], questions), when_type(["survey"], answers),
+        when_type(["shortcut"], positional(spec.getField("answers"), "shortcut")))
+    keys = ["workflow_id", "version_major", "version_minor", "language", "task"]
+    return (vt.select(*keys, ttype.alias("task_type"), "strings", F.explode(all_items).alias("__i"))
+              .select(*keys, "task_type", "__i.item_kind", "__i.parent_key", "__i.item_key", "__i.position",
+                      _text(F.col("__i.label_key")).alias("label")))
 
 
 def workflow_catalog(cls: DataFrame, workflows: DataFrame, contents: DataFrame,

@@ -46,7 +46,11 @@ def species_consensus(marks: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFram
     ``top_choice_evenness`` is -sum(p ln p) over the tied top choices only,
     divided by ln(all marks); 0 when every mark agrees or there is one mark.
     """
-    counts = choice_votes(marks)
+    return consensus_from_votes(choice_votes(marks), blank)
+
+
+def consensus_from_votes(counts: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFrame:
+    """``species_consensus`` from (subject_id, choice, votes) rows."""
     rank_key = F.struct((-F.col("votes")).alias("v"), (F.col("choice") == F.lit(blank)).alias("b"),
                         F.col("choice").alias("c"))
     per = counts.groupBy("subject_id").agg(
@@ -76,6 +80,11 @@ def modal_animal_count(marks: DataFrame) -> DataFrame:
     counts = (marks.withColumn("number_of_animals", X.answer("HOWMANY"))
                    .groupBy("subject_id", "choice", "number_of_animals")
                    .agg(F.count("number_of_animals").alias("number_of_votes_for_count")))
+    return modal_count_from_votes(counts)
+
+
+def modal_count_from_votes(counts: DataFrame) -> DataFrame:
+    """``modal_animal_count`` from (subject_id, choice, number_of_animals, number_of_votes_for_count)."""
     by_subject = Window.partitionBy("subject_id")
     by_choice = Window.partitionBy("subject_id", "choice")
     return (counts
@@ -91,6 +100,11 @@ def modal_deer_composition(marks: DataFrame) -> DataFrame:
     """Per subject, the most-voted whole deer composition vector, ties kept."""
     deer = marks.filter(F.col("choice") == F.lit(X.DEER_CHOICE)).withColumn("deer_counts", X.deer_vector())
     counts = deer.groupBy("subject_id", "deer_counts").agg(F.count(F.lit(1)).alias("number_votes_for_counts"))
+    return modal_composition_from_votes(counts)
+
+
+def modal_composition_from_votes(counts: DataFrame) -> DataFrame:
+    """``modal_deer_composition`` from (subject_id, deer_counts, number_votes_for_counts)."""
     w = Window.partitionBy("subject_id")
     dc = F.col("deer_counts")
     return (counts
@@ -105,6 +119,34 @@ def modal_deer_composition(marks: DataFrame) -> DataFrame:
                     (F.col("number_votes_for_counts") / F.col("num_answers")).alias("frac_votes_for_counts")))
 
 
+def mark_cube(marks: DataFrame) -> DataFrame:
+    """Marks reduced to (subject, choice, count answer, deer vector) -> n, partitioned by subject.
+
+    Every consensus part is a re-aggregation of this cube, so the marks are
+    parsed and shuffled once. Hash-partitioning the (much smaller) cube by
+    subject lets every later per-subject aggregate, window and join run
+    without another exchange.
+    """
+    return (marks.select("subject_id", "choice", X.answer("HOWMANY").alias("number_of_animals"),
+                         F.when(F.col("choice") == F.lit(X.DEER_CHOICE), X.deer_vector()).alias("deer_counts"))
+                 .groupBy("subject_id", "choice", "number_of_animals", "deer_counts")
+                 .agg(F.count(F.lit(1)).alias("n"))
+                 .repartition("subject_id"))
+
+
+def consensus_parts(marks: DataFrame, blank: str = X.BLANK_CHOICE):
+    """(species consensus, modal counts, modal deer compositions) from one mark cube."""
+    cube = mark_cube(marks)
+    votes = cube.groupBy("subject_id", "choice").agg(F.sum("n").alias("votes"))
+    counts = cube.groupBy("subject_id", "choice", "number_of_animals").agg(
+        F.sum(F.when(F.col("number_of_animals").isNotNull(), F.col("n")).otherwise(0))
+         .alias("number_of_votes_for_count"))
+    deer = (cube.filter(F.col("choice") == F.lit(X.DEER_CHOICE))
+                .groupBy("subject_id", "deer_counts").agg(F.sum("n").alias("number_votes_for_counts")))
+    return (consensus_from_votes(votes, blank), modal_count_from_votes(counts),
+            modal_composition_from_votes(deer))
+
+
 def subject_image_catalog(subjects: DataFrame, workflow_id: int = 4471) -> DataFrame:
     """Per subject row of a workflow: three image names, three links and the camera."""
     meta = F.from_json(F.col("metadata"), "map<string,string>")

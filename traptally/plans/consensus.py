@@ -52,9 +52,8 @@ def consensus_with_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    marks = _marks(spark, data_dir)
-    return K.summary_report(K.species_consensus(marks), subject_image_catalog(spark, data_dir),
-                            K.modal_animal_count(marks), K.modal_deer_composition(marks), how=how)
+    cons, counts, deer = K.consensus_parts(_marks(spark, data_dir))
+    return K.summary_report(cons, subject_image_catalog(spark, data_dir), counts, deer, how=how)
 
 
 def consensus_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
