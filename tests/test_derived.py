@@ -184,3 +184,22 @@ def test_summary_one_row_option_gives_one_row_per_subject(spark, sf):
     one = K.summary_report(K.species_consensus(marks), consensus.subject_image_catalog(spark, sf),
                            K.modal_animal_count(marks), K.modal_deer_composition(marks), one_row=True)
     assert one.count() == one.select("subject_id").distinct().count() == K.species_consensus(marks).count()
+
+
+@pytest.mark.parametrize("bucket", ["day", "hour"])
+def test_bucketed_sessions_equal_whole_history_window(spark, sf, bucket):
+    from pyspark.sql import Window
+
+    from traptally.operators import sessions as U
+    rows = tables.classifications(spark, sf).select("classification_id", "user_name", "created_at")
+    w = Window.partitionBy("user_name").orderBy("created_at", "classification_id")
+    gap = F.unix_micros("created_at") - F.unix_micros(F.lag("created_at").over(w))
+    start = F.when(gap.isNull() | (gap >= 3_600_000_000), 1).otherwise(0)
+    naive = (rows.withColumn("s", start)
+                 .withColumn("n", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+                 .select("classification_id", "user_name", "created_at", "n"))
+    got = U.sessionize(rows, bucket=bucket, with_total=True).select(
+        "classification_id", "user_name", "created_at", "session_number", "user_sessions")
+    assert Counter(tuple(r)[:4] for r in got.collect()) == Counter(tuple(r) for r in naive.collect())
+    totals = {r[0]: r[1] for r in naive.groupBy("user_name").agg(F.max("n")).collect()}
+    assert all(r["user_sessions"] == totals[r["user_name"]] for r in got.collect())

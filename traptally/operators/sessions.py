@@ -22,11 +22,14 @@ ORDER = ["created_at", "classification_id"]
 
 
 def sessionize(rows: DataFrame, gap_minutes: float = 60.0, user: str = "user_name",
-               bucket: str = "day") -> DataFrame:
+               bucket: str = "day", with_total: bool = False) -> DataFrame:
     """Add ``session_number`` (from 1) per volunteer, ordered by created_at then id.
 
     A row starts a session when it is the volunteer's first or when at least
     ``gap_minutes`` have passed since the previous row (an exact gap splits).
+    With ``with_total`` each row also carries ``user_sessions``, the
+    volunteer's number of sessions, taken from the per-bucket summary so no
+    window ever spans a volunteer's whole history.
     """
     gap = F.lit(int(gap_minutes * C.MICROS_PER_MINUTE))
     ts = F.unix_micros(F.col("created_at"))
@@ -46,7 +49,11 @@ def sessionize(rows: DataFrame, gap_minutes: float = 60.0, user: str = "user_nam
     summary = summary.withColumn("__starts", F.col("__opens") + F.col("__n_inner"))
     summary = summary.withColumn("__offset", F.coalesce(F.sum("__starts").over(
         across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = b.join(summary.select(user, "__bucket", "__opens", "__offset"), [user, "__bucket"])
+    carried = ["__opens", "__offset"]
+    if with_total:
+        summary = summary.withColumn("user_sessions", F.sum("__starts").over(Window.partitionBy(user)).cast("int"))
+        carried.append("user_sessions")
+    joined = b.join(summary.select(user, "__bucket", *carried), [user, "__bucket"])
     return (joined.withColumn("session_number",
                               (F.col("__offset") + F.col("__opens") + F.col("__inner")).cast("int"))
                   .drop("__bucket", "__prev", "__inner", "__opens", "__offset"))
@@ -61,12 +68,13 @@ def with_duration_minutes(rows: DataFrame) -> DataFrame:
 
 def session_table(sessioned: DataFrame, user: str = "user_name") -> DataFrame:
     """One row per (volunteer, session): size, span, summed and median duration."""
+    total = [F.max("user_sessions").alias("user_sessions")] if "user_sessions" in sessioned.columns else []
     return (sessioned.groupBy(user, "session_number")
                      .agg(F.count(F.lit(1)).alias("n_class"),
                           F.min("created_at").alias("session_start"),
                           F.max("created_at").alias("session_end"),
                           F.sum("d").alias("length_minutes"),
-                          F.median("d").cast("double").alias("median_duration_minutes")))
+                          F.median("d").cast("double").alias("median_duration_minutes"), *total))
 
 
 PROFILE_COLUMNS = [
@@ -88,7 +96,7 @@ def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFram
     session table.
     """
     timed = with_duration_minutes(rows)
-    sessioned = sessionize(timed, gap_minutes)
+    sessioned = sessionize(timed, gap_minutes, with_total=True)
     order_key = F.struct("created_at", "classification_id")
     per_user = timed.groupBy("user_name").agg(
         F.max("user_id").alias("user_id"),
@@ -106,10 +114,8 @@ def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFram
     n_sess = F.count(F.lit(1))
     longest_key = F.struct((-F.col("length_minutes")).alias("l"), F.col("session_number").alias("s"))
     first2 = F.col("session_number") <= 2
-    last2 = F.col("session_number") > F.col("__n") - 2
-    sw = Window.partitionBy("user_name")
-    per_sess = (sess.withColumn("__n", F.max("session_number").over(sw))
-                    .groupBy("user_name").agg(
+    last2 = F.col("session_number") > F.col("user_sessions") - 2
+    per_sess = (sess.groupBy("user_name").agg(
         n_sess.cast("int").alias("n_sessions"),
         F.min("n_class").alias("class_per_session_min"),
         F.max("n_class").alias("class_per_session_max"),
@@ -121,7 +127,7 @@ def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFram
         F.max("length_minutes").alias("session_length_max"),
         F.min_by("session_number", F.when(F.col("length_minutes").isNotNull(), longest_key))
          .cast("int").alias("which_session_longest"),
-        F.max("__n").alias("__n"),
+        F.max("user_sessions").alias("__n"),
         F.sum(F.when(first2, F.col("length_minutes"))).alias("__len_f"),
         F.sum(F.when(last2, F.col("length_minutes"))).alias("__len_l"),
         F.sum(F.when(first2, F.col("n_class"))).alias("__n_f"),
