@@ -96,3 +96,10 @@ def duplicate_stats(rows: DataFrame) -> DataFrame:
         "n_rows", "n_surplus",
         F.try_divide(F.col("n_surplus") * F.lit(100.0), F.col("n_rows")).alias("pct_surplus"),
         "n_repeated_keys", "n_rows_in_repeated_keys")
+
+
+def repeated_pairs(cls: DataFrame) -> DataFrame:
+    """(subject, volunteer, count) for every pair classified more than once."""
+    return (cls.groupBy(C.subject_id().alias("subject_id"), "user_name")
+               .agg(F.count(F.lit(1)).alias("n_classifications"))
+               .filter(F.col("n_classifications") > 1))

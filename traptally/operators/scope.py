@@ -74,3 +74,14 @@ def eligible_season_votes(votes: DataFrame, season: str = "8",
     return votes.filter((F.col("season") == F.lit(season))
                         & (F.col("subject_code") != F.lit(tutorial_subject))
                         & (reason.isNull() | ~reason.isin(*blank_reasons)))
+
+
+def filter_choice(marks: DataFrame, choice: str | None = None, drop_blank: bool = False,
+                  blank: str = "NOTHINGHERE") -> DataFrame:
+    """Marks of one species, or (with ``drop_blank``) every non-blank mark."""
+    out = marks
+    if choice is not None:
+        out = out.filter(F.col("choice") == F.lit(choice))
+    if drop_blank:
+        out = out.filter(F.col("choice").isNull() | (F.col("choice") != F.lit(blank)))
+    return out
