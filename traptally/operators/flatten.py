@@ -69,6 +69,18 @@ def answer(key: str) -> F.Column:
     return F.try_element_at(F.col("answers"), F.lit(key))
 
 
+def survey_choices(task: str = SURVEY_TASK) -> F.Column:
+    """The choices of a row's marks in ``task``, in list order, as one array (empty when none).
+
+    A projection with higher-order functions: no explode and no shuffle.
+    """
+    tasks = F.filter(C.annotation_tasks(), lambda t: t.getField("task") == F.lit(task))
+    per_task = F.transform(tasks, lambda t: F.transform(
+        F.filter(C.mark_list(t.getField("value")), lambda m: m.getField("choice").isNotNull()),
+        lambda m: m.getField("choice")))
+    return F.coalesce(F.flatten(per_task), F.array().cast("array<string>"))
+
+
 def explode_marks(cls: DataFrame) -> DataFrame:
     """Species marks of every task, with the subject, blank-last choice and animal count."""
     m = mark_rows(cls, task=None)

@@ -14,15 +14,14 @@ from traptally.session import ensure_rdd_checkpoint_dir
 def repeat_classification_audit(rows: DataFrame) -> DataFrame:
     """(subject, volunteer) pairs with two or more distinct classifications, and their choices.
 
-    Exact repeated rows collapse first, so each classification contributes its
-    marks once. Pairs are tiny groups, so collecting their choices is bounded.
+    Each row's choices are computed in place (a projection), exact repeated
+    rows collapse per classification id, and only these short lists cross
+    the two shuffles. Pairs are tiny groups, so gathering their choices is
+    bounded.
     """
-    per_class = (rows.select(C.subject_id().alias("subject_id"), "user_name", "classification_id", "annotations")
-                     .groupBy("subject_id", "user_name", "classification_id")
-                     .agg(F.min("annotations").alias("annotations")))
-    marks = X.mark_rows(per_class, task=X.SURVEY_TASK, outer=True)
-    per_id = marks.groupBy("subject_id", "user_name", "classification_id").agg(
-        F.collect_list("choice").alias("__c"))
+    per_id = (rows.select(C.subject_id().alias("subject_id"), "user_name", "classification_id",
+                          X.survey_choices().alias("__c"))
+                  .groupBy("subject_id", "user_name", "classification_id").agg(F.min("__c").alias("__c")))
     pairs = (per_id.groupBy("subject_id", "user_name")
                    .agg(F.count(F.lit(1)).alias("n_classifications"),
                         F.sort_array(F.flatten(F.collect_list("__c"))).alias("choices"))
@@ -60,11 +59,10 @@ def user_consensus_agreement(marks: DataFrame, consensus: DataFrame, min_votes:
 
 
 def choice_sets(rows: DataFrame) -> DataFrame:
-    """Per classification row: the distinct survey choices (empty when none)."""
-    m = X.mark_rows(rows, task=X.SURVEY_TASK, outer=True)
-    keep = ["classification_id", "user_name", "gold_standard", "created_at", "annotations", "metadata"]
-    return (m.groupBy(*keep, C.subject_id().alias("subject_id"))
-             .agg(F.sort_array(F.collect_set("choice")).alias("choice_set")))
+    """Per classification row: the sorted distinct survey choices (empty when none), in place."""
+    return rows.select("classification_id", "user_name", "gold_standard", "created_at",
+                       C.subject_id().alias("subject_id"),
+                       F.array_sort(F.array_distinct(X.survey_choices())).alias("choice_set"))
 
 
 def gold_standard_agreement(rows: DataFrame) -> DataFrame:
