@@ -253,3 +253,19 @@ def test_shares_sum_to_one(spark):
     df = votes(spark, {"A": 3, "B": 2, "NOTHINGHERE": 1})
     total = K.species_vote_shares(df).agg(F.sum("share")).first()[0]
     assert total == pytest.approx(1.0)
+
+
+def test_hash_tie_break_is_stable_and_never_picks_blank_on_ties(spark):
+    rows = votes(spark, {"FOX": 2, "COYOTE": 2, "NOTHINGHERE": 2})
+    a = K.consensus_from_votes(K.choice_votes(rows), tie_break="hash", seed="7").first()["species"]
+    b = K.consensus_from_votes(K.choice_votes(rows.repartition(3)), tie_break="hash", seed="7").first()["species"]
+    assert a == b and a in ("FOX", "COYOTE")
+
+
+def test_shortcut_flags_wide(spark):
+    from traptally.operators import matrix as M
+    flags = spark.createDataFrame([(1, 9, "a", "T1", 0, "Too dark", True), (1, 9, "a", "T1", 1, "Blurry", False)],
+                                  "classification_id long, subject_id long, user_name string, task string, "
+                                  "box_position int, box_label string, ticked boolean")
+    row = M.shortcut_flags_wide(flags, ["Too dark", "Blurry"]).first()
+    assert (row["Too dark"], row["Blurry"]) == (True, False)

@@ -38,6 +38,20 @@ def species_vote_shares(marks: DataFrame) -> DataFrame:
             .select("subject_id", "choice", "votes", "subject_total", "share", "vote_rank"))
 
 
+def tie_key(choice: str, tie_break: str = "name", seed: str = "0", subject: str = "subject_id") -> F.Column:
+    """Order among equally voted choices: by name, or by a seeded hash.
+
+    The hash order is pseudo-random but stable: the same seed, subject and
+    choice always give the same position, so a retried task cannot change a
+    winner.
+    """
+    if tie_break == "name":
+        return F.col(choice)
+    if tie_break == "hash":
+        return F.md5(F.concat_ws(":", F.lit(seed), F.col(subject).cast("string"), F.col(choice)))
+    raise ValueError(f"unknown tie_break {tie_break!r}")
+
+
 def species_consensus(marks: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFrame:
     """One row per subject: the most-voted choice, its support, ties and top-choice evenness.
 
@@ -49,10 +63,15 @@ def species_consensus(marks: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFram
     return consensus_from_votes(choice_votes(marks), blank)
 
 
-def consensus_from_votes(counts: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFrame:
-    """``species_consensus`` from (subject_id, choice, votes) rows."""
+def consensus_from_votes(counts: DataFrame, blank: str = X.BLANK_CHOICE, tie_break: str = "name",
+                         seed: str = "0") -> DataFrame:
+    """``species_consensus`` from (subject_id, choice, votes) rows.
+
+    ``tie_break='hash'`` replaces the alphabetical order among tied non-blank
+    choices with a seeded hash order (blank still loses ties).
+    """
     rank_key = F.struct((-F.col("votes")).alias("v"), (F.col("choice") == F.lit(blank)).alias("b"),
-                        F.col("choice").alias("c"))
+                        tie_key("choice", tie_break, seed).alias("t"), F.col("choice").alias("c"))
     per = counts.groupBy("subject_id").agg(
         F.sum("votes").alias("num_classifications"),
         F.max("votes").alias("number_votes_for_species"),

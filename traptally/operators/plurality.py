@@ -72,7 +72,7 @@ def user_hash_lookup(votes: DataFrame, salt: str | None = None) -> DataFrame:
 
 
 def plurality_consensus(votes: DataFrame, subject: str = "subject_code",
-                        carry=(), median: str = "lower") -> DataFrame:
+                        carry=(), median: str = "lower", tie_break: str = "name", seed: str = "0") -> DataFrame:
     """Plurality consensus over vote lines.
 
     ``votes`` has ``subject``, ``classification_id``, ``species`` (NULL or
@@ -109,7 +109,9 @@ def plurality_consensus(votes: DataFrame, subject: str = "subject_code",
         F.sum(n * F.ln(n)).alias("__snln"), F.sum(n).alias("__sn"))
     evenness = (F.when(F.col("number_of_species") < 2, F.lit(0.0))
                  .otherwise((F.ln("__sn") - F.col("__snln") / F.col("__sn")) / F.ln(F.col("number_of_species"))))
-    w = Window.partitionBy(subject).orderBy(F.col("species_votes").desc(), F.col("species").asc())
+    from traptally.operators.consensus import tie_key
+    w = Window.partitionBy(subject).orderBy(F.col("species_votes").desc(),
+                                            tie_key("species", tie_break, seed, subject).asc(), F.col("species").asc())
     ranked = (species.join(spread, subject).join(subj, subject)
               .withColumn("species_index", F.row_number().over(w).cast("int"))
               .filter(F.col("species_index") <= F.col("__k")))
