@@ -67,12 +67,13 @@ def hourly_activity_report(rows: DataFrame) -> DataFrame:
     return registered_share_bands(fill_silent_hours(hourly_activity(rows)))
 
 
-def approx_hourly_distinct_users(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Hourly rows with a HyperLogLog++ estimate of distinct volunteers.
+def approx_hourly_distinct_users(rows: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Hourly rows with an HLL-sketch estimate of distinct volunteers.
 
-    The sketch keeps a fixed-size state per hour whatever the volume, so this
-    scales where exact distinct counting would need an (hour, volunteer) shuffle.
+    The sketch keeps a fixed-size state per hour whatever the volume (relative
+    standard error near 0.8% at lg_k 14, exact while an hour is small), so this
+    scales where exact distinct counting needs an (hour, volunteer) shuffle.
     """
     return (rows.groupBy(F.date_trunc("hour", "created_at").alias("time_start"))
                 .agg(F.count(F.lit(1)).alias("n_class"),
-                     F.approx_count_distinct("user_name", rsd).alias("approx_users")))
+                     F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).alias("approx_users")))

@@ -1,8 +1,11 @@
 """Approximate aggregates for very large exports: sketches instead of exact sorts.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch of fixed size per
-group and ``percentile_approx`` a Greenwald-Khanna summary; both merge
-map-side, so neither needs a shuffle of raw values or a global sort.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): a fixed
+size binary state per group that merges map-side and across runs (sketches
+can be stored and unioned later), with a relative standard error of about
+1.04 / sqrt(2^lg_k) and exact counting while a group is small. Quantiles use
+``percentile_approx`` (a Greenwald-Khanna summary). Neither needs a shuffle of
+raw values or a global sort.
 """
 
 from __future__ import annotations
@@ -23,12 +26,21 @@ def user_count_quantiles(counts: DataFrame, ps=QUANTILES) -> DataFrame:
         "p", F.col("value_p").cast("bigint").alias("value_p"))
 
 
-def project_distinct_totals(rows: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(col, lg_k: int = 16) -> F.Column:
+    """Estimated distinct non-null values of ``col`` from an HLL sketch.
+
+    lg_k 16 gives a relative standard error near 0.4% (three standard errors
+    stay under 2%); lg_k 14 near 0.8%.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def project_distinct_totals(rows: DataFrame, lg_k: int = 16) -> DataFrame:
     """Exact row count with approximate distinct subjects, volunteers and addresses."""
     return rows.agg(F.count(F.lit(1)).alias("n_class"),
-                    F.approx_count_distinct(C.subject_id(), rsd).alias("approx_subjects"),
-                    F.approx_count_distinct("user_name", rsd).alias("approx_users"),
-                    F.approx_count_distinct("user_ip", rsd).alias("approx_ips"))
+                    approx_distinct(C.subject_id(), lg_k).alias("approx_subjects"),
+                    approx_distinct(F.col("user_name"), lg_k).alias("approx_users"),
+                    approx_distinct(F.col("user_ip"), lg_k).alias("approx_ips"))
 
 
 def duration_quantiles(rows: DataFrame, ps=(0.5, 0.9), max_seconds: float = 1800.0) -> DataFrame:
