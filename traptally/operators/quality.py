@@ -168,16 +168,16 @@ def reliability_weighted_consensus(spark: SparkSession, marks: DataFrame, max_ro
                            "n_marks", F.lit(rounds).cast("int").alias("rounds")))
 
 
-def volunteer_skill(marks: DataFrame, reference: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Per-volunteer confusion between their choices and reference labels.
+def volunteer_skill(marks: DataFrame, truth: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Per-volunteer confusion between their choices and truth labels.
 
-    ``reference`` has (subject_id, true_species, source). For every volunteer
+    ``truth`` has (subject_id, true_species, source). For every volunteer
     and true species the table gives how often each choice was made, the
     smoothed probability of that choice, and the volunteer's overall accuracy
     on labelled photos. A new classification is scored by looking up
     P(choice | true species) for its volunteer.
     """
-    j = marks.join(reference, "subject_id")
+    j = marks.join(truth, "subject_id")
     conf = j.groupBy("user_name", "true_species", "choice").agg(F.count(F.lit(1)).alias("n"))
     n_choices = marks.select("choice").distinct().count()
     by_true = Window.partitionBy("user_name", "true_species")
@@ -190,7 +190,7 @@ def volunteer_skill(marks: DataFrame, reference: DataFrame, smoothing: float = 1
                 .withColumn("user_accuracy", F.sum(correct).over(by_user) / F.col("user_marks")))
 
 
-def reference_labels(gold_sets: DataFrame, consensus: DataFrame) -> DataFrame:
+def truth_labels(gold_sets: DataFrame, consensus: DataFrame) -> DataFrame:
     """Gold-standard species where experts labelled the photo, else the consensus."""
     gold = gold_sets.select("subject_id", F.explode("__gold").alias("true_species"), F.lit("gold").alias("source"))
     cons = (consensus.join(gold.select("subject_id").distinct(), "subject_id", "left_anti")

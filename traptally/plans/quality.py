@@ -61,7 +61,7 @@ def reliability_weighted_consensus(spark: SparkSession, data_dir: str) -> DataFr
 def volunteer_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per volunteer and true species: confusion counts, smoothed choice probabilities, accuracy.
 
-    Reference labels are the expert gold-standard sets where a photo has them,
+    Truth labels are the expert gold-standard sets where a photo has them,
     else the volunteers' consensus.
     """
     clean = _clean(spark, data_dir)
@@ -70,8 +70,8 @@ def volunteer_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
                 .groupBy("subject_id")
                 .agg(F.min_by("choice_set", F.struct("classification_id", "created_at")).alias("__gold")))
     marks = PC._marks(spark, data_dir)
-    ref = Q.reference_labels(gold, K.species_consensus(marks))
-    return Q.volunteer_skill(marks, ref)
+    truth = Q.truth_labels(gold, K.species_consensus(marks))
+    return Q.volunteer_skill(marks, truth)
 
 
 def repeat_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
