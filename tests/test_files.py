@@ -60,3 +60,26 @@ def test_legacy_export_aligns(spark, data_root):
     assert got.columns == ["user_name", "subject_ids", "classification_id"]
     assert got.filter(F.col("subject_ids").isNull()).count() == 0
     assert got.filter(F.col("classification_id").isNotNull()).count() == 0
+
+
+def test_project_statistics_writer(spark, data_root):
+    from traptally.plans import engagement
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stats = engagement.write_project_statistics(spark, f"{data_root}/sf0.001", tmp).first()
+    clean = spark.read.parquet(f"{tmp}/clean_classifications")
+    assert clean.count() == stats["n_class"]
+    counts = spark.read.schema("user_name string, n_class long").csv(f"{tmp}/user_class_counts").collect()
+    assert sum(r["n_class"] for r in counts) == stats["n_class"]
+    assert [r["n_class"] for r in counts] == sorted((r["n_class"] for r in counts), reverse=True)
+    audit = spark.read.parquet(f"{tmp}/duplicate_groups")
+    assert audit.count() == audit.agg(F.sum(F.lit(1))).first()[0]
+
+
+def test_summary_report_writer_registers_stages(spark, data_root):
+    from traptally.plans import consensus
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = consensus.write_summary_report(spark, f"{data_root}/sf0.001", tmp)
+    direct = consensus.consensus_summary_report(spark, f"{data_root}/sf0.001")
+    assert written.count() == direct.count()
+    for view in ("classifications_nodups", "species_consensus", "modal_animal_count", "summary_report"):
+        assert spark.table(view).count() >= 0

@@ -269,3 +269,54 @@ def test_shortcut_flags_wide(spark):
                                   "box_position int, box_label string, ticked boolean")
     row = M.shortcut_flags_wide(flags, ["Too dark", "Blurry"]).first()
     assert (row["Too dark"], row["Blurry"]) == (True, False)
+
+
+def test_session_profile_first_and_last_two(spark):
+    """Sessions of 1, 2, 3 and 4 rows lasting 2 minutes each row: lengths 2, 4, 6, 8."""
+    rows, cid = [], 0
+    for session, size in enumerate([1, 2, 3, 4]):
+        for j in range(size):
+            start = dt.datetime(2025, 3, 5 + session, 10, 5 * j)
+            cid += 1
+            rows.append(classification(cid, "volunteer_x", 100 + cid, created=start.isoformat(sep=" "),
+                                       started=(start - dt.timedelta(minutes=2)).isoformat() + ".000Z",
+                                       finished=start.isoformat() + ".000Z"))
+    out = U.user_session_profile(cls_df(spark, rows)).first()
+    assert out["n_sessions"] == 4 and out["class_count_session_list"] == "[1; 2; 3; 4]"
+    assert (out["mean_session_length_first2"], out["mean_session_length_last2"]) == pytest.approx((3.0, 7.0))
+    assert (out["mean_class_length_first2"], out["mean_class_length_last2"]) == pytest.approx((2.0, 2.0))
+    assert out["which_session_longest"] == 4
+
+
+def test_session_list_and_short_profiles(spark):
+    times = ["2025-03-05 10:00:00", "2025-03-05 10:59:59", "2025-03-05 11:59:59"]
+    rows = [classification(i, "solo", i, created=t) for i, t in enumerate(times)]
+    out = U.user_session_profile(cls_df(spark, rows)).first()
+    assert out["class_count_session_list"] == "[2; 1]"
+    assert out["mean_session_length_first2"] == 0.0 and out["mean_class_length_last2"] == 0.0
+
+
+def test_count_range_over_bins(spark):
+    lines = [("c1", "A", "2"), ("c2", "A", "10"), ("c3", "A", "11-50"), ("c4", "A", "51+")]
+    cols = schemas.SEASON_VOTE_COLUMNS
+    rows = []
+    for cid, species, count in lines:
+        r = {c: "" for c in cols}
+        r.update(classification_id=cid, user_name=cid, subject_code="S1", species=species, species_count=count)
+        rows.append(tuple(r[c] for c in cols))
+    out = P.season_plurality(P.condense_season_votes(spark.createDataFrame(rows, schemas.SEASON_VOTES))).first()
+    assert (out["species_count_min"], out["species_count_median"], out["species_count_max"]) == ("2", "10", "51+")
+
+
+def test_summary_fans_out_and_one_row_does_not(spark):
+    rows = [(1, "a", "FOX", {"HOWMANY": "1"}), (1, "b", "FOX", {"HOWMANY": "1"}), (1, "c", "FOX", {"HOWMANY": "2"}),
+            (1, "d", "COYOTE", {"HOWMANY": "1"}), (1, "e", "DEER", {})]
+    m = marks_df(spark, rows)
+    images = spark.createDataFrame([], "subject_id bigint, workflow_id int, camera_id string, imagename1 string, "
+                                   "imagename2 string, imagename3 string, imagelink1 string, imagelink2 string, "
+                                   "imagelink3 string")
+    parts = (K.species_consensus(m), images, K.modal_animal_count(m), K.modal_deer_composition(m))
+    fan = K.summary_report(*parts).collect()
+    assert len(fan) == 3 and {r["species"] for r in fan} == {"FOX"}
+    one = K.summary_report(*parts, one_row=True).collect()
+    assert len(one) == 1 and one[0]["non_deer_choice"] == "FOX" and one[0]["non_deer_animal_count"] == "1"
