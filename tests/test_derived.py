@@ -203,3 +203,21 @@ def test_bucketed_sessions_equal_whole_history_window(spark, sf, bucket):
     assert Counter(tuple(r)[:4] for r in got.collect()) == Counter(tuple(r) for r in naive.collect())
     totals = {r[0]: r[1] for r in naive.groupBy("user_name").agg(F.max("n")).collect()}
     assert all(r["user_sessions"] == totals[r["user_name"]] for r in got.collect())
+
+
+def test_skew_safe_rank_equals_window_rank(spark, data_root):
+    from pyspark.sql import Window
+
+    from traptally.operators import dedup as D
+    from traptally.functions import columns as C
+    cls = tables.classifications(spark, f"{data_root}/odd").withColumn("__subject", C.subject_id())
+    # A hot group: one volunteer-subject pair repeated many times (copies made up for the test).
+    hot = (cls.limit(1).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(399))))
+              .withColumn("classification_id", F.col("classification_id") + F.col("k") % 7).drop("k"))
+    df = cls.unionByName(hot)
+    order = ["classification_id", "created_at", "annotations", "metadata"]
+    got = D.rank_within(df, D.PAIR_KEY, order).select("__subject", "user_name", "classification_id", "__rank")
+    w = Window.partitionBy(*D.PAIR_KEY).orderBy(*order)
+    want = df.withColumn("__rank", F.row_number().over(w)).select("__subject", "user_name", "classification_id",
+                                                                   "__rank")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())

@@ -56,10 +56,35 @@ def dedup_then_scope(cls: DataFrame, workflow_id: int = 4471, version: str = "52
     return S.scope_exact(keep_first(cls, PAIR_KEY), workflow_id, version)
 
 
+def rank_within(df: DataFrame, key, order, out: str = "__rank") -> DataFrame:
+    """``row_number`` within ``key`` by ``order``, without putting a key's rows in one task.
+
+    Rows are range-partitioned on (key, order), so a key holding a large share
+    of all rows spans many partitions. Each partition ranks its own slice;
+    a small table of per-(partition, key) counts gives every slice the number
+    of the key's rows in earlier partitions, which is added to the local rank.
+    Equal rows get consecutive ranks in some order.
+    """
+    cols = [F.col(c).asc_nulls_first() for c in [*key, *order]]
+    parted = df.repartitionByRange(*cols).withColumn("__p", F.spark_partition_id())
+    local = Window.partitionBy("__p", *key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    parted = parted.withColumn("__local", F.row_number().over(local))
+    counts = parted.groupBy("__p", *key).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*key).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    joined = parted.join(offsets.select("__p", *key, "__off"), ["__p", *key])
+    return joined.withColumn(out, (F.col("__off") + F.col("__local")).cast("int")).drop("__p", "__local", "__off")
+
+
 def duplicate_surplus_rows(cls: DataFrame, workflow_id: int = 4471,
                            version: str = "52.10") -> DataFrame:
-    """Rows that ``dedup_then_scope`` removes, with their rank (2, 3, ...) in the group."""
-    ranked = _ranked(cls, PAIR_KEY).filter(F.col("__rank") > 1)
+    """Rows that ``dedup_then_scope`` removes, with their rank (2, 3, ...) in the group.
+
+    Every surplus row must be ranked, so the skew-safe ``rank_within`` is used
+    instead of one window per (subject, volunteer) group.
+    """
+    order = [c for c in FIRST_ORDER + TIE_ORDER if c in cls.columns]
+    ranked = rank_within(cls.withColumn("__subject", C.subject_id()), PAIR_KEY, order).filter(F.col("__rank") > 1)
     return (S.scope_exact(ranked, workflow_id, version)
             .select("classification_id", "user_name", F.col("__subject").alias("subject_id"),
                     "workflow_id", "workflow_version", "created_at",
@@ -67,11 +92,17 @@ def duplicate_surplus_rows(cls: DataFrame, workflow_id: int = 4471,
 
 
 def duplicate_groups(rows: DataFrame) -> DataFrame:
-    """Every member of each repeated (volunteer, subject, workflow, version) key, tagged."""
-    w = Window.partitionBy(*VERSION_KEY)
-    tagged = (rows.withColumn("__subject", C.subject_id())
-                  .withColumn("group_size", F.count(F.lit(1)).over(w))
-                  .filter(F.col("group_size") > 1))
+    """Every member of each repeated (volunteer, subject, workflow, version) key, tagged.
+
+    Key sizes come from an aggregate (combined map-side) joined back, rather
+    than a window, so adaptive execution can split a very large key across
+    tasks when joining.
+    """
+    keyed = rows.withColumn("__subject", C.subject_id()).alias("k")
+    sizes = (keyed.groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("group_size"))
+                  .filter(F.col("group_size") > 1).alias("s"))
+    on = [F.col(f"k.{c}").eqNullSafe(F.col(f"s.{c}")) for c in VERSION_KEY]
+    tagged = keyed.join(sizes, on).select("k.*", "s.group_size")
     tag = F.concat(F.col("user_name"), F.lit("_"), F.col("__subject").cast("string"), F.lit("_"),
                    F.col("workflow_id").cast("string"), F.lit("v"), F.col("workflow_version"))
     return tagged.select("classification_id", "user_name", F.col("__subject").alias("subject_id"),
