@@ -67,6 +67,8 @@ def test_streams_survive_restart(spark, data_root):
 
     sessions = J.read_sessions(spark, out["sessions"])
     assert sessions.agg(F.sum("n_class")).first()[0] == everything.count()
+    assert _rows(sessions) == _rows(J._session_rows(
+        everything.select("user_name", "created_at", "classification_id"), 60.0))
 
     batch = K.species_consensus(X.survey_marks(D.dedup_then_scope(everything)))
     assert _rows(J.read_consensus_table(spark, out["upsert"])) == _rows(batch)

@@ -6,10 +6,11 @@ folder named by its batch id with overwrite semantics, and the stream's
 checkpoint records which batch ids are committed. A restart therefore re-runs
 at most the last uncommitted batch, which replaces its own folder: nothing is
 lost and nothing is written twice. Late rows are never dropped (no watermark
-discards data); results that depend on all rows -- distinct volunteers per
-hour, sessions, the first copy of a classification -- are merged from the
-per-batch partial results when read, or, for the consensus table, by
-upserting only the subjects a batch touched.
+discards data). Results that depend on all rows are kept current by
+re-emitting only what a batch touched -- the hours it added rows to, the
+volunteers whose sessions it changed, the subjects whose consensus it
+changed -- as a newer version; the first copy of each classification is
+merged from per-batch candidates when read.
 
 All state lives below ``<spark.checkpoint.dir>/<job>/`` on shared storage.
 """
@@ -133,21 +134,7 @@ def stream_dedup_classifications(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- hourly activity -------------------------------------------------------------------
 
-def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None, workflow_id: int = 4471) -> None:
-    """Per batch, counts per (hour, volunteer); hourly rows are rolled up from them."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.filter(F.col("workflow_id") == F.lit(workflow_id))
-                     .groupBy(F.date_trunc("hour", "created_at").alias("time_start"), "user_name")
-                     .agg(F.count(F.lit(1)).alias("n")))
-        _write_batch(part, f"{out_dir}/partials", batch_id)
-
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
-
-
-def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Hourly rows (active hours only) from all committed partial counts."""
-    parts = spark.read.parquet(f"{out_dir}/partials")
-    per_user = parts.groupBy("time_start", "user_name").agg(F.sum("n").alias("n"))
+def _hourly_rows(per_user: DataFrame) -> DataFrame:
     reg = C.is_registered()
     return (per_user.groupBy("time_start").agg(
                 F.sum("n").alias("n_class_total"),
@@ -160,6 +147,38 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
             .select("time_start", "time_end", *[F.col(c).cast("bigint").alias(c) for c in A.COUNT_COLUMNS]))
 
 
+def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None,
+               workflow_id: int = 4471) -> None:
+    """Per batch: store (hour, volunteer) counts, then re-emit the hourly rows of the hours it touched.
+
+    Partial counts are partitioned by hour, so recomputing a touched hour reads
+    only that hour's folders (dynamic partition pruning on the small set of
+    touched hours). Emitted rows carry the batch id; the newest row of an hour
+    is its current value, so late rows simply produce a newer version.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = (batch.filter(F.col("workflow_id") == F.lit(workflow_id))
+                     .groupBy(F.date_trunc("hour", "created_at").alias("time_start"), "user_name")
+                     .agg(F.count(F.lit(1)).alias("n")))
+        part.write.mode("overwrite").partitionBy("time_start").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+        touched = (spark.read.parquet(f"{out_dir}/partials/batch_id={batch_id}")
+                        .select("time_start").distinct())
+        every = spark.read.parquet(f"{out_dir}/partials").filter(F.col("batch_id") <= batch_id)
+        per_user = (every.join(touched, "time_start", "left_semi")
+                         .groupBy("time_start", "user_name").agg(F.sum("n").alias("n")))
+        _write_batch(_hourly_rows(per_user), f"{out_dir}/hourly", batch_id)
+
+    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
+
+
+def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current hourly rows (active hours only): the newest emitted version of each hour."""
+    rows = spark.read.parquet(f"{out_dir}/hourly")
+    cols = ["time_start", "time_end", *A.COUNT_COLUMNS]
+    latest = rows.groupBy("time_start").agg(F.max_by(F.struct(*cols[1:]), F.col("batch_id")).alias("__r"))
+    return latest.select("time_start", "__r.*").select(*cols)
+
+
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     out = state_dir(spark, "hourly")
     run_hourly(spark, data_dir, out, file_pattern=EXPORT_FILE)
@@ -168,16 +187,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- sessions -----------------------------------------------------------------------------
 
-def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None) -> None:
-    """Keep the narrow (volunteer, time, id) log of every batch for sessionizing."""
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir,
-         lambda batch, batch_id: _write_batch(batch.select("user_name", "created_at", "classification_id"),
-                                              f"{out_dir}/events", batch_id))
-
-
-def read_sessions(spark: SparkSession, out_dir: str, gap_minutes: float = 60.0) -> DataFrame:
-    """Sessions over every committed row, late rows included (exact 60-minute gaps split)."""
-    events = spark.read.parquet(f"{out_dir}/events").select("user_name", "created_at", "classification_id")
+def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
     s = U.sessionize(events, gap_minutes)
     return (s.groupBy("user_name", "session_number")
              .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
@@ -185,6 +195,34 @@ def read_sessions(spark: SparkSession, out_dir: str, gap_minutes: float = 60.0)
              .select("user_name", "session_start", "session_end", "n_class"))
 
 
+def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None,
+                 gap_minutes: float = 60.0) -> None:
+    """Per batch: store the narrow (volunteer, time, id) log, then re-emit the sessions of the
+    volunteers the batch touched, rebuilt from their whole committed log.
+
+    A late row can merge or split a volunteer's sessions, so a touched
+    volunteer's sessions are replaced as a set: the newest batch that emitted
+    a volunteer holds that volunteer's current sessions.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select("user_name", "created_at", "classification_id"), f"{out_dir}/events", batch_id)
+        touched = batch.select("user_name").distinct()
+        every = (spark.read.parquet(f"{out_dir}/events").filter(F.col("batch_id") <= batch_id)
+                      .select("user_name", "created_at", "classification_id"))
+        events = every.join(touched, "user_name", "left_semi")
+        _write_batch(_session_rows(events, gap_minutes), f"{out_dir}/sessions", batch_id)
+
+    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
+
+
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current sessions: each volunteer's set from the newest batch that emitted it."""
+    rows = spark.read.parquet(f"{out_dir}/sessions")
+    newest = rows.groupBy("user_name").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["user_name", "batch_id"]).select("user_name", "session_start", "session_end",
+                                                                "n_class")
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = state_dir(spark, "sessions")
     run_sessions(spark, data_dir, out, file_pattern=EXPORT_FILE)
