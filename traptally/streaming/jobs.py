@@ -83,7 +83,7 @@ MARK_COLUMNS = ["classification_id", "subject_id", "user_name", "workflow_id", "
 def run_marks_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None) -> None:
     """Append live species marks of arriving rows to ``out_dir/marks``; quarantine bad rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", validation_reason(batch))
+        tagged = batch.withColumn("reason", validation_reason(batch, one_subject=False))
         _write_batch(tagged.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
         good = tagged.filter(F.col("reason").isNull() & C.live_flag())
         _write_batch(X.explode_marks(good).select(*MARK_COLUMNS), f"{out_dir}/marks", batch_id)
