@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from traptally.functions import columns as C
 from traptally.operators import flatten as X
-from traptally.session import ensure_rdd_checkpoint_dir
+from traptally.session import materialize
 
 
 def repeat_classification_audit(rows: DataFrame) -> DataFrame:
@@ -138,18 +138,17 @@ def reliability_weighted_consensus(spark: SparkSession, marks: DataFrame, max_ro
     Each round picks per-photo winners by summed weight, then sets every
     volunteer's weight to (agreements + 1) / (marks + 2). The loop stops when
     no winner changes or after ``max_rounds``. Each round's winners are
-    checkpointed to the shared checkpoint folder so the lineage stays short
-    and a lost executor re-reads a round instead of recomputing all of them.
-    The driver only receives one number per round (how many winners changed).
+    written to the shared checkpoint folder so the lineage stays short and a
+    lost executor re-reads a round instead of recomputing all of them. The
+    driver only receives one number per round (how many winners changed).
     """
-    ensure_rdd_checkpoint_dir(spark)
-    m = marks.select("subject_id", "user_name", "choice").checkpoint(eager=True)
+    m = materialize(marks.select("subject_id", "user_name", "choice"), "weighted_consensus/marks")
     n_marks = m.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n_marks"))
     weights = m.select("user_name").distinct().withColumn("w", F.lit(1.0))
     previous, rounds = None, 0
     while True:
         rounds += 1
-        winners = _weighted_winners(m, weights, blank).checkpoint(eager=True)
+        winners = materialize(_weighted_winners(m, weights, blank), f"weighted_consensus/winners_{rounds}")
         if previous is not None:
             changed = (winners.join(previous.select("subject_id", F.col("species").alias("__prev")), "subject_id")
                               .filter(~F.col("species").eqNullSafe(F.col("__prev"))).count())
@@ -161,8 +160,8 @@ def reliability_weighted_consensus(spark: SparkSession, marks: DataFrame, max_ro
         weights = (m.join(winners.select("subject_id", F.col("species").alias("__win")), "subject_id")
                     .groupBy("user_name")
                     .agg(((F.count_if(F.col("choice") == F.col("__win")) + 1.0)
-                          / (F.count(F.lit(1)) + 2.0)).alias("w"))
-                    .checkpoint(eager=True))
+                          / (F.count(F.lit(1)) + 2.0)).alias("w")))
+        weights = materialize(weights, f"weighted_consensus/weights_{rounds}")
     return (winners.join(n_marks, "subject_id")
                    .select("subject_id", "species", (F.col("__top") / F.col("__all")).alias("weighted_support"),
                            "n_marks", F.lit(rounds).cast("int").alias("rounds")))

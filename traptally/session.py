@@ -60,14 +60,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write below the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/lineage")
-    return root
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once
+    (an eager RDD checkpoint runs it a second time to write it), and the files
+    live on shared storage, so losing an executor never forces a recompute of
+    everything upstream.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
