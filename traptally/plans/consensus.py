@@ -62,6 +62,13 @@ def consensus_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, data_dir, "left")
 
 
+def consensus_summary_one_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary report with one row per photo: counts matched to the winning species,
+    smallest tied value of each part kept."""
+    cons, counts, deer = K.consensus_parts(_marks(spark, data_dir))
+    return K.summary_report(cons, subject_image_catalog(spark, data_dir), counts, deer, one_row=True)
+
+
 def summary_matched_deer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report for photos with images and a deer composition vote."""
     return _summary(spark, data_dir, "inner")

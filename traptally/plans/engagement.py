@@ -184,6 +184,11 @@ def _scoped_live(spark, data_dir):
     return S.live_only(S.scope_major(_cls(spark, data_dir), WORKFLOW_ID, MAJOR))
 
 
+def repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject-volunteer pairs classified more than once in the whole export."""
+    return D.repeated_pairs(_cls(spark, data_dir))
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of each repeated volunteer-subject-version key."""
     return D.duplicate_groups(_scoped_live(spark, data_dir))
