@@ -99,7 +99,7 @@ def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFram
     sessioned = sessionize(timed, gap_minutes, with_total=True)
     order_key = F.struct("created_at", "classification_id")
     per_user = timed.groupBy("user_name").agg(
-        F.max("user_id").alias("user_id"),
+        F.max(F.when(C.is_registered(), F.col("user_id"))).alias("user_id"),
         F.count(F.lit(1)).alias("n_class"),
         F.min(F.to_date("created_at")).alias("first_day"),
         F.max(F.to_date("created_at")).alias("last_day"),

@@ -37,7 +37,7 @@ ps AS (
   FROM sx GROUP BY user_name
 ),
 pu AS (
-  SELECT user_name, max(user_id) AS user_id, count(*) AS n_class,
+  SELECT user_name, max(user_id) FILTER (WHERE NOT starts_with(user_name, 'not-logged-in')) AS user_id, count(*) AS n_class,
          CAST(count(DISTINCT CAST(timezone('UTC', created_at) AS DATE)) AS INTEGER) AS n_days,
          min(CAST(timezone('UTC', created_at) AS DATE)) AS first_day,
          max(CAST(timezone('UTC', created_at) AS DATE)) AS last_day,
