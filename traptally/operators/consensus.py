@@ -19,7 +19,7 @@ from traptally.operators import flatten as X
 
 
 def consensus_marks(cls: DataFrame, workflow_id: int = 4471, version: str = "52.10") -> DataFrame:
-    """Survey marks of the SQL report chain: dedup per (subject, volunteer), then scope."""
+    """Survey marks for consensus: first row per (subject, volunteer) over all rows, then scope."""
     return X.survey_marks(D.dedup_then_scope(cls, workflow_id, version))
 
 

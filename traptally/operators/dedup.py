@@ -49,7 +49,7 @@ def dedup_then_scope(cls: DataFrame, workflow_id: int = 4471, version: str = "52
     """Keep first per (subject, volunteer) over every workflow, then scope to one version.
 
     A volunteer's earlier row in another workflow or version therefore
-    suppresses the in-scope row, exactly as the SQL report chain behaves.
+    suppresses the in-scope row.
     The scope filter must stay above the window, so Catalyst cannot push it
     down; the window sees all rows.
     """

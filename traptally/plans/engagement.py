@@ -176,7 +176,7 @@ def dedup_then_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the report-chain dedup removes, with their rank."""
+    """The rows the subject-and-volunteer dedup removes, with their rank."""
     return D.duplicate_surplus_rows(_cls(spark, data_dir), WORKFLOW_ID, "52.10")
 
 
