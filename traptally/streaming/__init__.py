@@ -1,0 +1 @@
+"""Structured Streaming jobs over an arriving classification export."""
