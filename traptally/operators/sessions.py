@@ -97,14 +97,16 @@ def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFram
     """
     timed = with_duration_minutes(rows)
     sessioned = sessionize(timed, gap_minutes, with_total=True)
-    order_key = F.struct("created_at", "classification_id")
+    # Exact copies share (created_at, id); the time value itself breaks that tie.
+    first_key = F.struct("created_at", "classification_id", "started_at")
+    last_key = F.struct("created_at", "classification_id", "finished_at")
     per_user = timed.groupBy("user_name").agg(
         F.max(F.when(C.is_registered(), F.col("user_id"))).alias("user_id"),
         F.count(F.lit(1)).alias("n_class"),
         F.min(F.to_date("created_at")).alias("first_day"),
         F.max(F.to_date("created_at")).alias("last_day"),
-        F.min_by("started_at", order_key).alias("__first_start"),
-        F.max_by("finished_at", order_key).alias("__last_finish"),
+        F.min_by("started_at", first_key).alias("__first_start"),
+        F.max_by("finished_at", last_key).alias("__last_finish"),
         F.sum("d").alias("time_spent_classifying_total_minutes"),
         F.avg("d").alias("class_length_mean_overall"),
         F.median("d").cast("double").alias("class_length_median_overall"))

@@ -41,8 +41,8 @@ pu AS (
          CAST(count(DISTINCT CAST(timezone('UTC', created_at) AS DATE)) AS INTEGER) AS n_days,
          min(CAST(timezone('UTC', created_at) AS DATE)) AS first_day,
          max(CAST(timezone('UTC', created_at) AS DATE)) AS last_day,
-         (epoch_us(last(finished_at ORDER BY created_at, classification_id))
-          - epoch_us(first(started_at ORDER BY created_at, classification_id))) / 3600e6 AS tdiff_firstlast_hours,
+         (epoch_us(last(finished_at ORDER BY created_at, classification_id, finished_at NULLS FIRST))
+          - epoch_us(first(started_at ORDER BY created_at, classification_id, started_at NULLS FIRST))) / 3600e6 AS tdiff_firstlast_hours,
          sum(d) AS time_spent_classifying_total_minutes, avg(d) AS class_length_mean_overall,
          CAST(median(d) AS DOUBLE) AS class_length_median_overall
   FROM x GROUP BY user_name
