@@ -72,3 +72,15 @@ def test_streams_survive_restart(spark, data_root):
 
     batch = K.species_consensus(X.survey_marks(D.dedup_then_scope(everything)))
     assert _rows(J.read_consensus_table(spark, out["upsert"])) == _rows(batch)
+
+
+def test_live_hourly_rows_equal_batch_rows_for_emitted_hours(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    J.run_hourly_live(spark, src, out, file_pattern="classifications*.parquet")
+    live = J.read_hourly_live(spark, out)
+    batch = A.hourly_activity(S.scope_major(tables.classifications(spark, src), 4471, None))
+    emitted = _rows(live)
+    assert emitted and sum(emitted.values()) <= batch.count()
+    expected = _rows(batch.join(live.select("time_start"), "time_start", "left_semi"))
+    assert emitted == expected

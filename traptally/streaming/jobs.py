@@ -185,6 +185,42 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly(spark, out)
 
 
+def run_hourly_live(spark: SparkSession, source_dir: str, out_dir: str, watermark: str = "2 hours",
+                    file_pattern: str | None = None, workflow_id: int = 4471) -> None:
+    """Low-latency hourly rows for dashboards, from Spark's own windowed state.
+
+    Two chained stateful aggregations -- per (hour, volunteer), then per hour --
+    keep their state in the checkpoint's state store and emit each hour once
+    the watermark passes its end (append mode), so the state stays bounded.
+    Rows arriving later than ``watermark`` behind the newest event are dropped
+    by design; ``run_hourly`` is the exact job that keeps every late row.
+    """
+    stream = read_stream(spark, source_dir, file_pattern=file_pattern)
+    per_user = (stream.filter(F.col("workflow_id") == F.lit(workflow_id))
+                      .withWatermark("created_at", watermark)
+                      .groupBy(F.window("created_at", "1 hour").alias("w"), "user_name")
+                      .agg(F.count(F.lit(1)).alias("n")))
+    reg = C.is_registered()
+    hourly = (per_user.groupBy("w").agg(
+                  F.sum("n").alias("n_class_total"),
+                  F.sum(F.when(reg, F.col("n")).otherwise(0)).alias("n_class_registered"),
+                  F.sum(F.when(~reg, F.col("n")).otherwise(0)).alias("n_class_unregistered"),
+                  F.count(F.lit(1)).alias("n_users_total"),
+                  F.count_if(reg).alias("n_users_registered"),
+                  F.count_if(~reg).alias("n_users_unregistered"))
+              .select(F.col("w.start").alias("time_start"), F.col("w.end").alias("time_end"),
+                      *[F.col(c).cast("bigint").alias(c) for c in A.COUNT_COLUMNS]))
+    query = (hourly.writeStream.outputMode("append").format("parquet")
+                   .option("path", f"{out_dir}/hourly_live")
+                   .option("checkpointLocation", f"{out_dir}/_checkpoint_live")
+                   .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_hourly_live(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/hourly_live")
+
+
 # --- sessions -----------------------------------------------------------------------------
 
 def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
