@@ -1,8 +1,9 @@
 """Flatten the nested JSON of a classification: tasks, marks, subject records, metadata.
 
-Each function parses only the JSON it needs, once, with a narrow schema, and
-unnests with ``posexplode`` so the work stays in generated JVM code. Carried
-columns that a caller does not select are pruned before the generator.
+Each function parses only the JSON it needs, once, with a narrow schema.
+Marks keep their position in the raw list (numbered with ``transform`` before
+elements without a choice are dropped) and are unnested with ``explode``;
+carried columns that a caller does not select are pruned before the generator.
 """
 
 from __future__ import annotations
