@@ -39,21 +39,33 @@ def mark_rows(cls: DataFrame, task: str | None = SURVEY_TASK, outer: bool = Fals
     JSON; empty map when absent). With ``outer=True`` a classification without
     marks keeps one row with NULL mark fields.
     """
+    if not outer:
+        # Generators only: one row per task, then one per raw list element with
+        # its position; elements without a choice are dropped afterwards, so
+        # positions match the raw list.
+        t = cls.select("*", F.explode(C.annotation_tasks()).alias("__t"))
+        if task is not None:
+            t = t.filter(F.col("__t.task") == F.lit(task))
+        m = (t.select("*", F.posexplode(C.mark_list(F.col("__t.value"))).alias("mark_index", "__m"))
+              .filter(F.col("__m.choice").isNotNull()))
+        return (m.withColumn("task", F.col("__t.task"))
+                 .withColumn("choice", F.col("__m.choice"))
+                 .withColumn("answers", F.coalesce(F.col("__m.answers"), C.empty_answers()))
+                 .drop("__t", "__m"))
     tasks = C.annotation_tasks()
     if task is not None:
         tasks = F.filter(tasks, lambda t: t.getField("task") == F.lit(task))
-    # A mark list per task, tagged with its task key. Each element keeps its
-    # position in the task's own list; elements without a choice are dropped
-    # after numbering, so indexes match the raw list.
+    # Outer form: keep one row for a classification without marks. A mark list
+    # per task, tagged with its task key. Each element keeps its position in
+    # the task's own list; elements without a choice are dropped after
+    # numbering, so indexes match the raw list.
     per_task = F.transform(tasks, lambda t: F.struct(
         t.getField("task").alias("task"),
         F.filter(F.transform(C.mark_list(t.getField("value")),
                              lambda m, i: F.struct(i.alias("i"), m.alias("m"))),
                  lambda e: e.getField("m").getField("choice").isNotNull()).alias("marks")))
-    gen_t = F.explode_outer if outer else F.explode
-    gen_m = F.explode_outer if outer else F.explode
-    out = (cls.select("*", gen_t(per_task).alias("__tm"))
-              .select("*", gen_m(F.col("__tm").getField("marks")).alias("__im"))
+    out = (cls.select("*", F.explode_outer(per_task).alias("__tm"))
+              .select("*", F.explode_outer(F.col("__tm").getField("marks")).alias("__im"))
               .withColumn("mark_index", F.col("__im").getField("i"))
               .withColumn("__m", F.col("__im").getField("m"))
               .drop("__im"))
