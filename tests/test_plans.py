@@ -14,6 +14,8 @@ JOBS = [
     season.season_plurality_consensus, season.plurality_from_survey_marks, catalog.workflow_catalog_build,
     matrix.survey_vote_counts_long, matrix.question_vote_fractions, quality.retirement_consensus_audit,
     quality.gold_standard_agreement, approx.approx_user_count_quantiles, export.ingest_classification_export,
+    consensus.consensus_summary_one_row, engagement.repeated_pairs, engagement.duplicate_surplus_rows,
+    engagement.duplicate_groups, season.publish_season_votes, flatten.deer_composition_vectors,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -37,3 +39,11 @@ def test_hourly_report_reads_only_needed_columns(spark, data_root):
     plan = physical_plan(engagement.hourly_activity_report(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("annotations" not in s and "metadata" not in s for s in scans)
+
+
+@pytest.mark.parametrize("job", [flatten.explode_marks, matrix.survey_vote_counts_long, flatten.deer_composition_vectors],
+                         ids=lambda j: j.__name__)
+def test_mark_extraction_uses_generators_not_lambdas(spark, data_root, job):
+    plan = physical_plan(job(spark, f"{data_root}/sf0.001"))
+    assert "lambdafunction" not in plan.lower()
+    assert "Generate" in plan
