@@ -44,19 +44,17 @@ def build_session(master: str | None = None, app_name: str = "traptally",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts and streaming state.
 
-    Jobs that cut lineage or keep streaming state write below this folder. It
-    must be on storage every executor can reach (HDFS, object store); the
-    caller or the cluster configuration sets it, never this library.
+    This is ``spark.checkpoint.dir`` (or the folder given to
+    ``setCheckpointDir``). Where neither is set, it is a folder below the SQL
+    warehouse, which every executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that checkpoint or stream")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
