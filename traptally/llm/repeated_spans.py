@@ -162,7 +162,8 @@ def _by_string(phrases: DataFrame, length: int) -> DataFrame:
 def _repeated_ranges(docs: DataFrame, length: int, trigger: int, hot: int) -> DataFrame:
     """``document``, ``begin`` and ``end`` of byte ranges that repeated strings cover; ranges may overlap."""
     parse = materialize(_parse(docs, length, trigger), "parse")
-    twice = parse.groupBy("trigger").count().where("count > 1").select("trigger")
+    # counts are written before they are joined, so that the join can split frequent triggers
+    twice = materialize(parse.groupBy("trigger").count().where("count > 1").select("trigger"), "shared-triggers")
     shared = materialize(parse.join(twice, "trigger"), "shared-phrases")
     dictionary = materialize(shared.groupBy("trigger", "phrase", "strings").agg(
         F.count("*").alias("copies"), F.min(F.struct("document", "start")).alias("at")), "dictionary")
@@ -170,7 +171,7 @@ def _repeated_ranges(docs: DataFrame, length: int, trigger: int, hot: int) -> Da
         "document", F.col("start").alias("begin"), (F.col("start") + F.col("strings") + (length - 1)).alias("end"))
 
     # Phrases that are alone with their trigger share no string with others.
-    variants = dictionary.groupBy("trigger").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = materialize(dictionary.groupBy("trigger").agg(F.count("*").alias("variants")).where("variants > 1"), "variants")
     compared = dictionary.join(variants, "trigger").select("trigger", "strings", "copies", "variants", "at.*")
     places = compared.groupBy("document").agg(F.collect_list(F.struct("trigger", "start", "strings", "copies", "variants")).alias("phrases"))
     # one row of several equal ones is enough to read a phrase from

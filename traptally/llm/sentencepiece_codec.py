@@ -129,6 +129,8 @@ class PieceCodec:
         self.unknown = unknown
         self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self.marked = np.array([p.startswith(SPACE) for p in names])
+        self.plain = np.array([kind in (NORMAL, USER_DEFINED, UNUSED) for _, _, kind in m.pieces])
+        self.texts = [p.replace(SPACE, " ") for p in names]
         self.known: dict[str, bytes] = {}
 
     def normalized(self, text: str) -> str:
@@ -179,8 +181,12 @@ class PieceCodec:
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of token ids: bytes are joined, markers become spaces and the one put in front goes."""
+        ids = np.asarray(ids, np.int64)
+        if self.plain[ids].all():
+            text = "".join(map(self.texts.__getitem__, ids.tolist()))
+            return text[1:] if self.model.add_dummy_prefix and text.startswith(" ") else text
         out, pending = [], bytearray()
-        for i in map(int, ids):
+        for i in ids.tolist():
             if i in self.bytes:
                 pending.append(self.bytes[i])
                 continue
