@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from traptally.llm.textblocks import in_small_batches
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_SHOWN = frozenset("head script style template noscript title iframe object audio video canvas svg select datalist textarea".split())
 BLOCKS = frozenset(
@@ -269,7 +271,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     through, but an input column ``text`` is replaced.
     """
     kept = [c for c in pages.columns if c not in (html, "text")]
-    carried = pages.select(*kept, html)
+    carried = in_small_batches(pages).select(*kept, html)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from traptally.llm.graph import connected_components
 from traptally.llm.near_pairs import bucket_links, exact_groups
 from traptally.llm.shingles import mix, shingle_set
-from traptally.llm.textblocks import utf8_buffers
+from traptally.llm.textblocks import in_small_batches, utf8_buffers
 from traptally.session import materialize
 
 DEPTH = 3
@@ -164,7 +164,7 @@ def similar_documents(docs: DataFrame, settings: JoinSettings | None = None) ->
     word link with nothing.
     """
     settings = settings or JoinSettings()
-    rows = materialize(docs.drop("node").withColumn("node", F.monotonically_increasing_id()), "documents")
+    rows = materialize(in_small_batches(docs).drop("node").withColumn("node", F.monotonically_increasing_id()), "documents")
     sketched = materialize(_sketched(rows, settings), "sketches")
     copies = materialize(sketched.groupBy("set1", "set2").agg(F.min("node").alias("first"), F.count("*").alias("copies")), "sets")
     sets = sketched.join(copies.select(F.col("first").alias("node")), "node")

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from traptally.llm.textblocks import in_small_batches
+
 UNDETERMINED = "und"
 BUCKET_BITS = 15
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
         yield pa.record_batch({"bucket": found.astype(np.int32), "docs": seen[found]})
 
     totals = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
-    found = docs.select("text").mapInArrow(count, "bucket int, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs"))
+    found = in_small_batches(docs).select("text").mapInArrow(count, "bucket int, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs"))
     for row in found.collect():  # one row for each bucket at most
         totals[row.bucket] = row.docs
     return int(totals[-1]), totals[:-1]
@@ -215,7 +217,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
     are replaced. A null or empty text, or one without letters, gets ``und`` and 0.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    carried = docs.select(*kept, F.col("text").alias("_judged"))
+    carried = in_small_batches(docs).select(*kept, F.col("text").alias("_judged"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

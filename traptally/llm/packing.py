@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from traptally.llm.textblocks import in_small_batches
 from traptally.session import materialize
 
 # The split pattern that byte-level pre-tokenisers use by default.
@@ -44,11 +45,13 @@ def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
     same ids; whatever that one can't take, and any other tokenizer, goes through
     the tokenizers library.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    loaded = []  # on first use, as few texts need it
 
     def general(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        if not loaded:
+            loaded.append(Tokenizer.from_str(definition))
+            loaded[0].encode_special_tokens = True
+        return np.array(loaded[0].encode(text, add_special_tokens=False).ids, np.uint32)
 
     spec = json.loads(definition)
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
@@ -88,7 +91,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: i
     (from 0), ``start`` (tokens of the document before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit).
     """
-    carried = docs.select(*keep, F.col("text").alias("_text"))
+    carried = in_small_batches(docs).select(*keep, F.col("text").alias("_text"))
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
+from traptally.llm.textblocks import in_small_batches
+
 # Byte classes whose shares of a text are features.
 BYTE_CLASSES = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -49,7 +51,7 @@ def document_statistics(text: str | None) -> list[float]:
 
 def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``docs`` and an array ``statistics`` for each row's whole ``text``."""
-    carried = docs.select(*[c for c in keep if c != "statistics"], F.col("text").alias("_measured"))
+    carried = in_small_batches(docs).select(*[c for c in keep if c != "statistics"], F.col("text").alias("_measured"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from traptally.llm.shingles import byte_values, mix, powers
-from traptally.llm.textblocks import BLOCK_BYTES, utf8_buffers
+from traptally.llm.textblocks import BLOCK_BYTES, in_small_batches, utf8_buffers
 from traptally.session import materialize
 
 _BASES = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A99)
@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, trigger: int = 32, hot: i
     columns = [c for c in docs.columns if c not in ("text", "kept", "n_spans", "document")]
     text = F.coalesce("text", F.lit(""))
     # equal rows share a key: each counts as an occurrence, and all are cut alike
-    keyed = docs.select(*columns, text.alias("text"), F.xxhash64("doc_id", text).alias("document"))
+    keyed = in_small_batches(docs).select(*columns, text.alias("text"), F.xxhash64("doc_id", text).alias("document"))
     ranges = _repeated_ranges(keyed.select("document", "text"), length, trigger, hot)
     spans = ranges.groupBy("document").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 

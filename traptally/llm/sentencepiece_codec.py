@@ -20,6 +20,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from traptally.llm.textblocks import in_small_batches
+
 SPACE = "▁"
 # Values of the fields "type" of a piece and "model_type" of the trainer.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -216,7 +218,7 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str], verify: bool =
 
     ``verify`` makes each task compare the words it meets with the SentencePiece library.
     """
-    carried = docs.select(*[c for c in keep if c != "ids"], F.col("text").alias("_text"))
+    carried = in_small_batches(docs).select(*[c for c in keep if c != "ids"], F.col("text").alias("_text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

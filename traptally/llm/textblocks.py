@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
 
 # White space that separates words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACE_BYTES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -18,6 +16,16 @@ IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[list(SPACE_BYTES)] = True
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let Spark hand texts to Python in batches of a few megabytes, whatever their length.
+
+    This sets ``spark.sql.execution.arrow.maxBytesPerBatch`` of the session, since
+    batches are otherwise counted in rows and long texts could exhaust a worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the n + 1 offsets of its rows; null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -30,19 +38,3 @@ def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or not len(column):
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
-
-
-def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts together stay under ``limit`` bytes; a longer text is a range of its own."""
-    row, rows = 0, len(offsets) - 1
-    while row < rows:
-        end = int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1
-        end = min(max(end, row + 1), rows)
-        yield row, end
-        row = end
-
-
-def text_key(text: str = "text") -> list[Column]:
-    """Two 64-bit hashes that together identify a text; a null text counts as empty."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    return [F.xxhash64(value).alias("text_key1"), F.xxhash64(F.lit(7), value, F.length(value)).alias("text_key2")]
