@@ -74,13 +74,17 @@ def test_streams_survive_restart(spark, data_root):
     assert _rows(J.read_consensus_table(spark, out["upsert"])) == _rows(batch)
 
 
-def test_live_hourly_rows_equal_batch_rows_for_emitted_hours(spark, data_root):
-    src = f"{data_root}/sf0.001"
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    J.run_hourly_live(spark, src, out, file_pattern="classifications*.parquet")
-    live = J.read_hourly_live(spark, out)
-    batch = A.hourly_activity(S.scope_major(tables.classifications(spark, src), 4471, None))
-    emitted = _rows(live)
-    assert emitted and sum(emitted.values()) <= batch.count()
-    expected = _rows(batch.join(live.select("time_start"), "time_start", "left_semi"))
-    assert emitted == expected
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root):
+    cls = tables.classifications(spark, f"{data_root}/sf0.001")
+    data_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cls.repartition(3).write.parquet(tables.table_path(data_dir, "classifications"))
+    expected = {
+        J.stream_marks_ingest: X.explode_marks(S.live_only(cls)).select(*J.MARK_COLUMNS),
+        J.stream_dedup_classifications: J._first_copy(cls),
+        J.stream_hourly_activity: A.hourly_activity(S.scope_major(cls, 4471, None)),
+        J.stream_user_sessions: J._session_rows(cls.select("user_name", "created_at", "classification_id"), 60.0),
+        J.incremental_consensus_upsert: K.species_consensus(X.survey_marks(D.dedup_then_scope(cls))),
+    }
+    for job, batch in expected.items():
+        found = _rows(job(spark, data_dir))
+        assert found and found == _rows(batch), job.__name__

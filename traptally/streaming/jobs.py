@@ -31,21 +31,22 @@ from traptally.plans.export import validation_reason
 from traptally.session import scratch_path
 
 
-def read_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                file_pattern: str | None = None) -> DataFrame:
-    """The classification export folder as a stream, typed by the explicit schema.
-
-    ``file_pattern`` restricts the stream to matching file names when the
-    folder also holds other tables.
-    """
+def read_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The classification export folder as a stream, typed by the explicit schema."""
     reader = spark.readStream.schema(schemas.CLASSIFICATIONS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
+def export_path(data_dir: str) -> str:
+    """The classifications table below ``data_dir``, one file or a folder of parts.
+
+    It is a pattern because a stream takes a plain path for a folder.
+    """
+    return f"{data_dir.rstrip('/')}/classifications.parque[t]"
+
+
 def _run(stream: DataFrame, state_dir: str, handle) -> None:
     """Run ``handle(batch_df, batch_id)`` over everything available, then stop."""
     query = (stream.writeStream.foreachBatch(handle)
@@ -58,17 +59,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All committed batch folders of a table (empty when none were written)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-EXPORT_FILE = "classifications*.parquet"
-
-
 def state_dir(spark: SparkSession, job: str) -> str:
     """A fresh state folder for one run of ``job`` below the checkpoint root."""
     return scratch_path(spark, job)
@@ -80,7 +70,7 @@ MARK_COLUMNS = ["classification_id", "subject_id", "user_name", "workflow_id", "
                 "created_at", "task", "mark_index", "choice", "answers", "number_of_animals"]
 
 
-def run_marks_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None) -> None:
+def run_marks_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Append live species marks of arriving rows to ``out_dir/marks``; quarantine bad rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", validation_reason(batch, one_subject=False))
@@ -88,7 +78,7 @@ def run_marks_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_pa
         good = tagged.filter(F.col("reason").isNull() & C.live_flag())
         _write_batch(X.explode_marks(good).select(*MARK_COLUMNS), f"{out_dir}/marks", batch_id)
 
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
+    _run(read_stream(spark, source_dir), out_dir, handle)
 
 
 def read_marks(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -98,7 +88,7 @@ def read_marks(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_marks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks table built by the streaming ingest over the export."""
     out = state_dir(spark, "marks_ingest")
-    run_marks_ingest(spark, data_dir, out, file_pattern=EXPORT_FILE)
+    run_marks_ingest(spark, export_path(data_dir), out)
     return read_marks(spark, out)
 
 
@@ -115,20 +105,20 @@ def _first_copy(df: DataFrame) -> DataFrame:
               .select("classification_id", "__r.*").select(*schemas.CLASSIFICATION_COLUMNS))
 
 
-def run_dedup(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None) -> None:
+def run_dedup(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Write each batch's first copy per classification id; reads merge across batches."""
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir,
+    _run(read_stream(spark, source_dir), out_dir,
          lambda batch, batch_id: _write_batch(_first_copy(batch), f"{out_dir}/candidates", batch_id))
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The deduplicated table: the first copy per id across all committed batches."""
-    return _first_copy(_read_batches(spark, f"{out_dir}/candidates", schemas.CLASSIFICATIONS))
+    return _first_copy(spark.read.schema(schemas.CLASSIFICATIONS).parquet(f"{out_dir}/candidates"))
 
 
 def stream_dedup_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     out = state_dir(spark, "dedup")
-    run_dedup(spark, data_dir, out, file_pattern=EXPORT_FILE)
+    run_dedup(spark, export_path(data_dir), out)
     return read_dedup(spark, out)
 
 
@@ -147,28 +137,27 @@ def _hourly_rows(per_user: DataFrame) -> DataFrame:
             .select("time_start", "time_end", *[F.col(c).cast("bigint").alias(c) for c in A.COUNT_COLUMNS]))
 
 
-def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None,
-               workflow_id: int = 4471) -> None:
+def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, workflow_id: int = 4471) -> None:
     """Per batch: store (hour, volunteer) counts, then re-emit the hourly rows of the hours it touched.
 
-    Partial counts are partitioned by hour, so recomputing a touched hour reads
-    only that hour's folders (dynamic partition pruning on the small set of
+    Partial counts are partitioned by day, so recomputing a touched hour reads
+    only that day's folders (dynamic partition pruning on the small set of
     touched hours). Emitted rows carry the batch id; the newest row of an hour
     is its current value, so late rows simply produce a newer version.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (batch.filter(F.col("workflow_id") == F.lit(workflow_id))
                      .groupBy(F.date_trunc("hour", "created_at").alias("time_start"), "user_name")
-                     .agg(F.count(F.lit(1)).alias("n")))
-        part.write.mode("overwrite").partitionBy("time_start").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+                     .agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.to_date("time_start")))
+        part.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/partials/batch_id={batch_id}")
         touched = (spark.read.parquet(f"{out_dir}/partials/batch_id={batch_id}")
-                        .select("time_start").distinct())
+                        .select("day", "time_start").distinct())
         every = spark.read.parquet(f"{out_dir}/partials").filter(F.col("batch_id") <= batch_id)
-        per_user = (every.join(touched, "time_start", "left_semi")
+        per_user = (every.join(touched, ["day", "time_start"], "left_semi")
                          .groupBy("time_start", "user_name").agg(F.sum("n").alias("n")))
         _write_batch(_hourly_rows(per_user), f"{out_dir}/hourly", batch_id)
 
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
+    _run(read_stream(spark, source_dir), out_dir, handle)
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -181,46 +170,10 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     out = state_dir(spark, "hourly")
-    run_hourly(spark, data_dir, out, file_pattern=EXPORT_FILE)
+    run_hourly(spark, export_path(data_dir), out)
     return read_hourly(spark, out)
 
 
-def run_hourly_live(spark: SparkSession, source_dir: str, out_dir: str, watermark: str = "2 hours",
-                    file_pattern: str | None = None, workflow_id: int = 4471) -> None:
-    """Low-latency hourly rows for dashboards, from Spark's own windowed state.
-
-    Two chained stateful aggregations -- per (hour, volunteer), then per hour --
-    keep their state in the checkpoint's state store and emit each hour once
-    the watermark passes its end (append mode), so the state stays bounded.
-    Rows arriving later than ``watermark`` behind the newest event are dropped
-    by design; ``run_hourly`` is the exact job that keeps every late row.
-    """
-    stream = read_stream(spark, source_dir, file_pattern=file_pattern)
-    per_user = (stream.filter(F.col("workflow_id") == F.lit(workflow_id))
-                      .withWatermark("created_at", watermark)
-                      .groupBy(F.window("created_at", "1 hour").alias("w"), "user_name")
-                      .agg(F.count(F.lit(1)).alias("n")))
-    reg = C.is_registered()
-    hourly = (per_user.groupBy("w").agg(
-                  F.sum("n").alias("n_class_total"),
-                  F.sum(F.when(reg, F.col("n")).otherwise(0)).alias("n_class_registered"),
-                  F.sum(F.when(~reg, F.col("n")).otherwise(0)).alias("n_class_unregistered"),
-                  F.count(F.lit(1)).alias("n_users_total"),
-                  F.count_if(reg).alias("n_users_registered"),
-                  F.count_if(~reg).alias("n_users_unregistered"))
-              .select(F.col("w.start").alias("time_start"), F.col("w.end").alias("time_end"),
-                      *[F.col(c).cast("bigint").alias(c) for c in A.COUNT_COLUMNS]))
-    query = (hourly.writeStream.outputMode("append").format("parquet")
-                   .option("path", f"{out_dir}/hourly_live")
-                   .option("checkpointLocation", f"{out_dir}/_checkpoint_live")
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def read_hourly_live(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/hourly_live")
-
-
 # --- sessions -----------------------------------------------------------------------------
 
 def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
@@ -231,8 +184,7 @@ def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
              .select("user_name", "session_start", "session_end", "n_class"))
 
 
-def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None,
-                 gap_minutes: float = 60.0) -> None:
+def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, gap_minutes: float = 60.0) -> None:
     """Per batch: store the narrow (volunteer, time, id) log, then re-emit the sessions of the
     volunteers the batch touched, rebuilt from their whole committed log.
 
@@ -248,7 +200,7 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, file_patter
         events = every.join(touched, "user_name", "left_semi")
         _write_batch(_session_rows(events, gap_minutes), f"{out_dir}/sessions", batch_id)
 
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
+    _run(read_stream(spark, source_dir), out_dir, handle)
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -261,7 +213,7 @@ def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = state_dir(spark, "sessions")
-    run_sessions(spark, data_dir, out, file_pattern=EXPORT_FILE)
+    run_sessions(spark, export_path(data_dir), out)
     return read_sessions(spark, out)
 
 
@@ -288,7 +240,7 @@ def _latest_version(spark: SparkSession, table_dir: str, before: int):
     return None if best is None else f"{table_dir}/v={best}"
 
 
-def run_consensus_upsert(spark: SparkSession, source_dir: str, out_dir: str, file_pattern: str | None = None,
+def run_consensus_upsert(spark: SparkSession, source_dir: str, out_dir: str,
                          workflow_id: int = 4471, version: str = "52.10") -> None:
     """Per batch, recompute consensus for the subjects it touched and upsert them.
 
@@ -311,7 +263,7 @@ def run_consensus_upsert(spark: SparkSession, source_dir: str, out_dir: str, fil
             fresh = kept.unionByName(fresh)
         fresh.write.mode("overwrite").parquet(f"{out_dir}/table/v={batch_id}")
 
-    _run(read_stream(spark, source_dir, file_pattern=file_pattern), out_dir, handle)
+    _run(read_stream(spark, source_dir), out_dir, handle)
 
 
 def read_consensus_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -321,6 +273,6 @@ def read_consensus_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def incremental_consensus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = state_dir(spark, "consensus_upsert")
-    run_consensus_upsert(spark, data_dir, out, file_pattern=EXPORT_FILE)
+    run_consensus_upsert(spark, export_path(data_dir), out)
     return read_consensus_table(spark, out)
 
