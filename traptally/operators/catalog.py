@@ -4,8 +4,8 @@ The major version of a classification selects the task structure (the
 ``workflows`` row), the minor version selects the display texts (the
 ``workflow_contents`` rows, one per language). The catalog is built for every
 version in use at once, so marks from many versions are labelled by one
-equi-join. Workflow definitions are a fixed-size dimension -- they do not
-grow with the classification volume -- so joins against them broadcast.
+equi-join. Workflow definitions do not grow with the classification volume,
+so Spark broadcasts them where their size allows it.
 """
 
 from __future__ import annotations
@@ -38,12 +38,11 @@ def versions_in_use(cls: DataFrame) -> DataFrame:
 def versioned_tasks(versions: DataFrame, workflows: DataFrame, contents: DataFrame,
                     language: str | None = None) -> DataFrame:
     """One row per (version in use, language, task) with the parsed task and strings."""
-    wf = F.broadcast(workflows.select(
-        "workflow_id", F.col("version").alias("version_major"), "first_task",
-        F.from_json("tasks", schemas.TASKS_JSON).alias("tasks")))
+    wf = workflows.select("workflow_id", F.col("version").alias("version_major"), "first_task",
+                          F.from_json("tasks", schemas.TASKS_JSON).alias("tasks"))
     wc = contents if language is None else contents.filter(F.col("language") == F.lit(language))
-    wc = F.broadcast(wc.select("workflow_id", F.col("version").alias("version_minor"), "language",
-                               F.from_json("strings", schemas.STRINGS_JSON).alias("strings")))
+    wc = wc.select("workflow_id", F.col("version").alias("version_minor"), "language",
+                   F.from_json("strings", schemas.STRINGS_JSON).alias("strings"))
     joined = versions.join(wf, ["workflow_id", "version_major"]).join(wc, ["workflow_id", "version_minor"])
     return joined.select("workflow_id", "version_major", "version_minor", "language", "first_task",
                          "strings", F.size("tasks").cast("int").alias("n_tasks"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from traptally.functions import columns as C
 from traptally.operators import scope as S
+from traptally.session import materialize
 
 FIRST_ORDER = ["classification_id", "created_at", "annotations", "metadata"]
 # Remaining columns break ties between rows equal in FIRST_ORDER (re-exported
@@ -53,26 +54,34 @@ def dedup_then_scope(cls: DataFrame, workflow_id: int = 4471, version: str = "52
     The scope filter must stay above the window, so Catalyst cannot push it
     down; the window sees all rows.
     """
-    return S.scope_exact(keep_first(cls, PAIR_KEY), workflow_id, version)
+    return _of_version(keep_first(cls, PAIR_KEY), workflow_id, version)
+
+
+def _of_version(cls: DataFrame, workflow_id: int, version: str) -> DataFrame:
+    """Rows of one workflow whose version reads exactly ``version``."""
+    return cls.filter((F.col("workflow_id") == workflow_id) & (F.col("workflow_version") == version))
 
 
 def rank_within(df: DataFrame, key, order, out: str = "__rank") -> DataFrame:
     """``row_number`` within ``key`` by ``order``, without putting a key's rows in one task.
 
     Rows are range-partitioned on (key, order), so a key holding a large share
-    of all rows spans many partitions. Each partition ranks its own slice;
-    a small table of per-(partition, key) counts gives every slice the number
-    of the key's rows in earlier partitions, which is added to the local rank.
+    of all rows spans many partitions, and written once with their partition's
+    number. Each partition ranks its own slice; a small table of
+    per-(partition, key) counts gives every slice the number of the key's rows
+    in earlier partitions, which is added to the local rank. NULL keys count
+    as equal.
     Equal rows get consecutive ranks in some order.
     """
     cols = [F.col(c).asc_nulls_first() for c in [*key, *order]]
-    parted = df.repartitionByRange(*cols).withColumn("__p", F.spark_partition_id())
+    parted = materialize(df.repartitionByRange(*cols).withColumn("__p", F.spark_partition_id()), "ranked_rows")
     local = Window.partitionBy("__p", *key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     parted = parted.withColumn("__local", F.row_number().over(local))
     counts = parted.groupBy("__p", *key).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*key).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    joined = parted.join(offsets.select("__p", *key, "__off"), ["__p", *key])
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ["__p", *key]]
+    joined = parted.alias("r").join(offsets.alias("o"), same).select("r.*", "o.__off")
     return joined.withColumn(out, (F.col("__off") + F.col("__local")).cast("int")).drop("__p", "__local", "__off")
 
 
@@ -85,7 +94,7 @@ def duplicate_surplus_rows(cls: DataFrame, workflow_id: int = 4471,
     """
     order = [c for c in FIRST_ORDER + TIE_ORDER if c in cls.columns]
     ranked = rank_within(cls.withColumn("__subject", C.subject_id()), PAIR_KEY, order).filter(F.col("__rank") > 1)
-    return (S.scope_exact(ranked, workflow_id, version)
+    return (_of_version(ranked, workflow_id, version)
             .select("classification_id", "user_name", F.col("__subject").alias("subject_id"),
                     "workflow_id", "workflow_version", "created_at",
                     F.col("__rank").alias("dup_rank")))

@@ -13,22 +13,17 @@ from traptally.functions import columns as C
 
 
 def scope_major(cls: DataFrame, workflow_id: int | None = 4471,
-                major: int | None = 52, fallback_all: bool = False) -> DataFrame:
+                major: int | None = 52) -> DataFrame:
     """Rows of one workflow and one major version; either filter may be None.
 
-    A version that is not ``int.int`` fails a major filter. A scope that
-    matches nothing yields no rows unless ``fallback_all`` is set, in which
-    case the caller explicitly asked for the whole table instead.
+    A version that is not ``int.int`` fails a major filter.
     """
     cond = F.lit(True)
     if workflow_id is not None:
         cond = cond & (F.col("workflow_id") == F.lit(workflow_id))
     if major is not None:
         cond = cond & (C.version_major() == F.lit(major))
-    scoped = cls.filter(cond)
-    if fallback_all and scoped.isEmpty():
-        return cls
-    return scoped
+    return cls.filter(cond)
 
 
 def scope_exact(cls: DataFrame, workflow_id: int = 4471, version: str = "52.10") -> DataFrame:

@@ -45,14 +45,14 @@ def gini(counts: DataFrame, value: str = "n_class") -> DataFrame:
     w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     term = (vf.withColumn("c", F.coalesce(F.sum("f").over(w), F.lit(0)))
               .withColumn("n", F.sum("f").over(Window.partitionBy()))
-              .select((F.col("v").cast("double") * F.col("f")
-                       * (2 * F.col("c") + F.col("f") - F.col("n"))).alias("t"),
+              .select(((F.col("v") * F.col("f")).cast("decimal(19,0)")
+                       * (2 * F.col("c") + F.col("f") - F.col("n")).cast("decimal(19,0)")).alias("t"),
                       (F.col("v") * F.col("f")).alias("vf"), "f"))
     agg = term.agg(F.sum("t").alias("t"), F.sum("f").cast("bigint").alias("n_users"),
                    F.sum("vf").cast("bigint").alias("n_class"))
+    pairs = F.col("n_users").cast("decimal(19,0)") * F.col("n_class").cast("decimal(19,0)")
     return agg.select("n_users", "n_class",
-                      F.try_divide(F.col("t"), F.col("n_users").cast("double") * F.col("n_class"))
-                       .alias("gini"))
+                      F.try_divide(F.col("t").cast("double"), pairs.cast("double")).alias("gini"))
 
 
 def distribution_stats(counts: DataFrame, prefix: str, value: str = "count",
