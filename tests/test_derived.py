@@ -131,19 +131,33 @@ def test_reliability_weighted_consensus_matches_brute_force(spark, sf):
         assert r["rounds"] == rounds
 
 
-def test_survey_matrix_round_trips_to_long_tallies(spark, sf):
-    long = matrix.survey_vote_counts_long(spark, sf)
-    wide = matrix.survey_vote_matrix(spark, sf, drop_empty=False)
-    cols = [c for c in wide.columns if c not in ("subject_id", "class_count") and not c.endswith("_frac")]
-    melted = (wide.select("subject_id", F.explode(F.map_from_arrays(
-        F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(f"`{c}`") for c in cols]))).alias("column", "n"))
-        .filter("n > 0"))
-    from traptally.operators import matrix as M
-    keyed = long.withColumn("column", M.matrix_key()).groupBy("subject_id", "column").agg(F.sum("n_votes").alias("n"))
-    catalogued = keyed.join(F.broadcast(melted.select("column").distinct()), "column", "left_semi")
-    assert Counter(tuple(r) for r in melted.select("subject_id", "column", "n").collect()) == \
-        Counter(tuple(r) for r in catalogued.select("subject_id", "column", "n").collect())
-    assert wide.count() == long.select("subject_id").distinct().count()
+@pytest.mark.parametrize("drop_empty", [False, True])
+def test_survey_matrix_keeps_every_vote(spark, data_root, drop_empty):
+    data_dir = f"{data_root}/odd"
+    wide = matrix.survey_vote_matrix(spark, data_dir, drop_empty)
+    listed = matrix._matrix_columns(spark, data_dir)
+    questions = {c for c in listed if f"{c}_unlisted" in listed}
+
+    def level(column):
+        if column.startswith("shortcut_"):
+            return "shortcut"
+        if column in questions:
+            return "question"
+        return "answer" if column == "unlisted_answer" or any(column.startswith(f"{q}_") for q in questions) else "choice"
+
+    got = Counter()
+    for row in wide.collect():
+        for column, n in row.asDict().items():
+            if column not in ("subject_id", "class_count") and not column.endswith("_frac") and n:
+                got[row["subject_id"], level(column)] += n
+                if column == "unlisted_answer":
+                    got[row["subject_id"], "question"] += n
+    want = Counter()
+    for row in matrix.survey_vote_counts_long(spark, data_dir).collect():
+        want[row["subject_id"], row["level"]] += row["n_votes"]
+        if row["level"] == "answer":
+            want[row["subject_id"], "question"] += row["n_votes"]
+    assert got == want and any(c.endswith("unlisted") for c in wide.columns)
 
 
 def test_survey_matrix_resume_equals_direct(spark, sf):
@@ -179,6 +193,23 @@ def test_volunteer_skill_probabilities_sum_to_at_most_one(spark, sf):
     assert all(0.0 <= r[1] <= 1.0 for r in acc)
 
 
+def test_volunteer_skill_and_scores_on_a_worked_example(spark):
+    from traptally.operators import quality as Q
+    truth = spark.createDataFrame([(1, "DEER"), (1, "FOX"), (2, "DEER")], "subject_id long, true_species string")
+    marks = spark.createDataFrame(
+        [(1, 1, "ann", "DEER"), (1, 1, "ann", "FOX"), (2, 1, "bob", "DEER"), (2, 1, "bob", "WOLF"),
+         (3, 2, "bob", "DEER"), (3, 2, "bob", "ELK"), (4, 1, "cat", "DEER")],
+        "classification_id long, subject_id long, user_name string, choice string")
+    skill = Q.volunteer_skill(marks, truth)
+    assert {(r.user_name, r.true_species, r.choice, r.n) for r in skill.collect()} == {
+        ("ann", "DEER", "DEER", 1), ("ann", "FOX", "FOX", 1), ("bob", "DEER", "DEER", 2), ("bob", "FOX", "WOLF", 1),
+        ("bob", None, "ELK", 1), ("cat", "DEER", "DEER", 1), ("cat", "FOX", None, 1)}
+    assert {(r.user_name, r.user_accuracy) for r in skill.collect()} == {("ann", 1.0), ("bob", 0.5), ("cat", 1.0)}
+    new = spark.createDataFrame([("bob", "WOLF"), ("dan", "DEER"), ("dan", "BEAR")], "user_name string, choice string")
+    scores = {(r.user_name, r.choice): r.score for r in Q.score_marks(new, skill).collect()}
+    assert scores == pytest.approx({("bob", "WOLF"): 2 / 9, ("dan", "DEER"): 5 / 6, ("dan", "BEAR"): 0.5})
+
+
 def test_summary_one_row_option_gives_one_row_per_subject(spark, sf):
     marks = consensus._marks(spark, sf)
     one = K.summary_report(K.species_consensus(marks), consensus.subject_image_catalog(spark, sf),
@@ -214,10 +245,14 @@ def test_skew_safe_rank_equals_window_rank(spark, data_root):
     # A hot group: one volunteer-subject pair repeated many times (copies made up for the test).
     hot = (cls.limit(1).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(399))))
               .withColumn("classification_id", F.col("classification_id") + F.col("k") % 7).drop("k"))
-    df = cls.unionByName(hot)
+    df = cls.unionByName(hot).unionByName(hot.withColumn("__subject", F.lit(None).cast("bigint")))
     order = ["classification_id", "created_at", "annotations", "metadata"]
+    for setting in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.exchange.reuse"):
+        spark.conf.set(setting, "false")
     got = D.rank_within(df, D.PAIR_KEY, order).select("__subject", "user_name", "classification_id", "__rank")
     w = Window.partitionBy(*D.PAIR_KEY).orderBy(*order)
     want = df.withColumn("__rank", F.row_number().over(w)).select("__subject", "user_name", "classification_id",
                                                                    "__rank")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    for setting in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.exchange.reuse"):
+        spark.conf.unset(setting)

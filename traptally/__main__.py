@@ -40,7 +40,7 @@ def main(argv=None) -> None:
     if args.format == "csv":
         files.write_csv(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -123,7 +123,9 @@ def unretired_subject_backlog(subjects: DataFrame, rows: DataFrame, workflow_id:
 
 
 def _weighted_winners(marks: DataFrame, weights: DataFrame, blank: str) -> DataFrame:
-    w = marks.join(weights, "user_name", "left").withColumn("w", F.coalesce("w", F.lit(1.0)))
+    # Decimal sums don't depend on the order of the votes, so equal totals stay ties.
+    w = (marks.join(weights, "user_name", "left")
+              .withColumn("w", F.coalesce("w", F.lit(1.0)).cast("decimal(20,18)")))
     per_choice = w.groupBy("subject_id", "choice").agg(F.sum("w").alias("sw"))
     key = F.struct((-F.col("sw")).alias("v"), (F.col("choice") == F.lit(blank)).alias("b"),
                    F.col("choice").alias("c"))
@@ -163,30 +165,56 @@ def reliability_weighted_consensus(spark: SparkSession, marks: DataFrame, max_ro
                           / (F.count(F.lit(1)) + 2.0)).alias("w")))
         weights = materialize(weights, f"weighted_consensus/weights_{rounds}")
     return (winners.join(n_marks, "subject_id")
-                   .select("subject_id", "species", (F.col("__top") / F.col("__all")).alias("weighted_support"),
+                   .select("subject_id", "species", (F.col("__top").cast("double") / F.col("__all").cast("double")).alias("weighted_support"),
                            "n_marks", F.lit(rounds).cast("int").alias("rounds")))
 
 
 def volunteer_skill(marks: DataFrame, truth: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Per-volunteer confusion between their choices and truth labels.
+    """Per volunteer: what they marked against the species in the photo.
 
-    ``truth`` has (subject_id, true_species, source). For every volunteer
-    and true species the table gives how often each choice was made, the
-    smoothed probability of that choice, and the volunteer's overall accuracy
-    on labelled photos. A new classification is scored by looking up
-    P(choice | true species) for its volunteer.
+    ``truth`` has (subject_id, true_species). A mark is right if its species
+    is in the photo's set. The other marks stand against the species left out,
+    one each in name order; ``true_species`` is NULL where none is left, and
+    ``choice`` is NULL where a species was left out without another mark.
+    ``user_accuracy`` is the share of the volunteer's marks that are right.
     """
-    j = marks.join(truth, "subject_id")
-    conf = j.groupBy("user_name", "true_species", "choice").agg(F.count(F.lit(1)).alias("n"))
-    n_choices = marks.select("choice").distinct().count()
+    present = truth.groupBy("subject_id").agg(F.array_sort(F.collect_set("true_species")).alias("__true"))
+    said = (marks.groupBy("user_name", "subject_id", "classification_id")
+                 .agg(F.array_sort(F.collect_set("choice")).alias("__said")))
+    right = F.array_intersect("__said", "__true")
+    pairs = (said.join(present, "subject_id")
+                 .select("user_name", F.concat(right, F.array_except("__said", "__true")).alias("choice"),
+                         F.concat(right, F.array_except("__true", "__said")).alias("true_species"))
+                 .select("user_name", F.explode(F.arrays_zip("choice", "true_species")).alias("__p")))
+    conf = pairs.groupBy("user_name", "__p.true_species", "__p.choice").agg(F.count(F.lit(1)).alias("n"))
+    n_outcomes = marks.select("choice").distinct().count() + 1
     by_true = Window.partitionBy("user_name", "true_species")
     by_user = Window.partitionBy("user_name")
-    correct = F.when(F.col("choice") == F.col("true_species"), F.col("n")).otherwise(0)
     return (conf.withColumn("n_true", F.sum("n").over(by_true))
                 .withColumn("p_choice_given_true",
-                            (F.col("n") + smoothing) / (F.col("n_true") + smoothing * n_choices))
-                .withColumn("user_marks", F.sum("n").over(by_user))
-                .withColumn("user_accuracy", F.sum(correct).over(by_user) / F.col("user_marks")))
+                            (F.col("n") + smoothing) / (F.col("n_true") + smoothing * n_outcomes))
+                .withColumn("user_marks", F.sum(F.when(F.col("choice").isNotNull(), F.col("n"))).over(by_user))
+                .withColumn("user_accuracy", F.sum(_right_marks()).over(by_user) / F.col("user_marks")))
+
+
+def _right_marks() -> F.Column:
+    return F.when(F.col("choice") == F.col("true_species"), F.col("n")).otherwise(0)
+
+
+def score_marks(marks: DataFrame, skill: DataFrame, prior_marks: float = 2.0) -> DataFrame:
+    """Marks with ``score``, the chance that the species marked is in the photo.
+
+    It is the share of right marks among the volunteer's earlier marks of that
+    species, joined by ``prior_marks`` marks as good as everyone's. Volunteers
+    without a record get everyone's share, and species without one get 0.5.
+    """
+    own = (skill.filter(F.col("choice").isNotNull()).groupBy("user_name", "choice")
+                .agg(F.sum("n").alias("__n"), F.sum(_right_marks()).alias("__right")))
+    everyone = own.groupBy("choice").agg(((F.sum("__right") + 1) / (F.sum("__n") + 2)).alias("__all"))
+    score = ((F.coalesce("__right", F.lit(0)) + prior_marks * F.coalesce("__all", F.lit(0.5)))
+             / (F.coalesce("__n", F.lit(0)) + prior_marks))
+    return (marks.join(own, ["user_name", "choice"], "left").join(everyone, "choice", "left")
+                 .select(*[marks[c] for c in marks.columns], score.alias("score")))
 
 
 def truth_labels(gold_sets: DataFrame, consensus: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def workflow_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_workflow_catalog(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the catalog as a dimension table partitioned by workflow."""
-    workflow_catalog_build(spark, data_dir).write.mode("overwrite").partitionBy("workflow_id").parquet(path)
+    workflow_catalog_build(spark, data_dir).write.partitionBy("workflow_id").parquet(path)
 
 
 def workflow_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

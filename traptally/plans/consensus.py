@@ -84,7 +84,7 @@ def write_summary_report(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     """
     out = out_dir.rstrip("/")
     cls = tables.classifications(spark, data_dir)
-    D.dedup_then_scope(cls, WORKFLOW_ID, VERSION).write.mode("overwrite").parquet(f"{out}/classifications_nodups")
+    D.dedup_then_scope(cls, WORKFLOW_ID, VERSION).write.parquet(f"{out}/classifications_nodups")
     nodups = spark.read.parquet(f"{out}/classifications_nodups")
     nodups.createOrReplaceTempView("classifications_nodups")
     marks = X.survey_marks(nodups)
@@ -100,5 +100,5 @@ def write_summary_report(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     report = K.summary_report(stages["species_consensus"], stages["subject_images"],
                               stages["modal_animal_count"], stages["modal_deer_composition"])
     report.createOrReplaceTempView("summary_report")
-    report.write.mode("overwrite").parquet(f"{out}/summary_report")
+    report.write.parquet(f"{out}/summary_report")
     return spark.read.parquet(f"{out}/summary_report")

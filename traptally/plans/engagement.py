@@ -43,9 +43,9 @@ def write_project_statistics(spark: SparkSession, data_dir: str, out_dir: str) -
     out = out_dir.rstrip("/")
     cls = _cls(spark, data_dir)
     scoped_live = S.live_only(S.scope_major(cls, WORKFLOW_ID, MAJOR))
-    D.keep_first(scoped_live).write.mode("overwrite").parquet(f"{out}/clean_classifications")
+    D.keep_first(scoped_live).write.parquet(f"{out}/clean_classifications")
     kept = spark.read.parquet(f"{out}/clean_classifications")
-    D.duplicate_groups(scoped_live).write.mode("overwrite").parquet(f"{out}/duplicate_groups")
+    D.duplicate_groups(scoped_live).write.parquet(f"{out}/duplicate_groups")
     counts = T.user_class_counts(kept).orderBy(F.col("n_class").desc(), F.col("user_name").asc())
     files.write_csv(counts.select("user_name", "n_class"), f"{out}/user_class_counts", header=False)
     return T.project_statistics(S.scope_major(cls, WORKFLOW_ID, MAJOR), kept)

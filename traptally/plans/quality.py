@@ -9,6 +9,7 @@ from traptally.operators import consensus as K
 from traptally.operators import dedup as D
 from traptally.operators import flatten as X
 from traptally.operators import quality as Q
+from traptally.operators import scope as S
 from traptally.plans import consensus as PC
 from traptally.plans import flatten as PF
 from traptally.sources import tables
@@ -75,6 +76,16 @@ def volunteer_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.volunteer_skill(marks, truth)
 
 
+def volunteer_mark_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live mark of the survey, all versions, with the chance that it is right.
+
+    Volunteers' records come from the labelled photos of ``volunteer_skill_model``.
+    """
+    live = S.live_only(S.scope_major(tables.classifications(spark, data_dir), WORKFLOW_ID, None))
+    marks = X.survey_marks(live).select("classification_id", "subject_id", "user_name", "mark_index", "choice")
+    return Q.score_marks(marks, volunteer_skill_model(spark, data_dir))
+
+
 def repeat_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range of choice-list sizes and counts of multi-mark and agreeing repeat pairs."""
     return Q.repeat_audit_summary(PF.repeat_classification_audit(spark, data_dir))
