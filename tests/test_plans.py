@@ -47,3 +47,12 @@ def test_mark_extraction_uses_generators_not_lambdas(spark, data_root, job):
     plan = physical_plan(job(spark, f"{data_root}/sf0.001"))
     assert "lambdafunction" not in plan.lower()
     assert "Generate" in plan
+
+
+def test_dedup_shuffles_texts_only_for_repeated_keys(spark, data_root):
+    from pyspark.sql import functions as F
+    out = engagement.dedup_then_scope(spark, f"{data_root}/sf0.001").agg(F.count_if(F.length("annotations") > 0))
+    plan = physical_plan(out)
+    single, ranked = plan.split("Window [", 1)[0], plan.split("Window [", 1)[1]
+    assert "LeftAnti" in single and "SortAggregate" not in plan
+    assert "BroadcastHashJoin" in ranked

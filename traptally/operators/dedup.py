@@ -1,15 +1,13 @@
 """Repeat-classification handling: keep the first row per key, list and count the rest.
 
 "First" is deterministic: lowest ``classification_id``, then earliest
-``created_at``, then smallest annotations and metadata text. Keys are
-high-cardinality (volunteer x subject), so the ranking window partitions well;
-for the keep-first case Spark adds a partial ``WindowGroupLimit`` before the
-shuffle, which discards most surplus rows map-side.
+``created_at``, then smallest annotations and metadata text. Few keys repeat, so
+the texts of most rows never enter a shuffle for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traptally.functions import columns as C
@@ -27,16 +25,32 @@ VERSION_KEY = ["user_name", "__subject", "workflow_id", "workflow_version"]
 PAIR_KEY = ["__subject", "user_name"]
 
 
-def _ranked(cls: DataFrame, key) -> DataFrame:
-    order = [c for c in FIRST_ORDER + TIE_ORDER if c in cls.columns]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return cls.withColumn("__subject", C.subject_id()).withColumn("__rank", F.row_number().over(w))
-
+def keep_first(cls: DataFrame, key=VERSION_KEY, wanted: Column | None = None) -> DataFrame:
+    """One row per key: the first by ``FIRST_ORDER``. Columns unchanged.
 
-def keep_first(cls: DataFrame, key=VERSION_KEY) -> DataFrame:
-    """One row per key: the first by ``FIRST_ORDER``. Columns unchanged."""
+    ``wanted`` picks the rows to return after all rows have been compared.
+    A narrow aggregate finds the keys that occur more than once. Rows of other
+    keys pass as they are, so only the earliest rows of repeated keys are
+    shuffled with their texts, to break the ties left among them.
+    """
     cols = cls.columns
-    return _ranked(cls, key).filter(F.col("__rank") == 1).select(*cols)
+    wanted = F.lit(True) if wanted is None else wanted
+    rows = cls.withColumn("__subject", C.subject_id())
+    # NULL ids come first.
+    rank_id = F.coalesce("classification_id", F.lit(-2**63))
+    repeated = (rows.groupBy(*key)
+                    .agg(F.count(F.lit(1)).alias("__n"), F.bool_or(wanted).alias("__wanted"),
+                         F.min(rank_id).alias("__first_id"))
+                    .filter((F.col("__n") > 1) & F.col("__wanted"))
+                    .select(*[F.col(c).alias(f"__key_{i}") for i, c in enumerate(key)], "__first_id"))
+    same_key = [F.col(c).eqNullSafe(F.col(f"__key_{i}")) for i, c in enumerate(key)]
+    # True for every row of a repeated key: both joins read the same columns, so Spark computes ``repeated`` once.
+    not_before = rank_id >= F.col("__first_id")
+    single = rows.filter(wanted).join(repeated, [*same_key, not_before], "left_anti").select(*cols)
+    order = [c for c in FIRST_ORDER + TIE_ORDER if c in cols]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ranked = rows.join(repeated, [*same_key, rank_id == F.col("__first_id")]).withColumn("__rank", F.row_number().over(w))
+    return single.unionByName(ranked.filter((F.col("__rank") == 1) & wanted).select(*cols))
 
 
 def dedup_first_in_scope(cls: DataFrame, workflow_id: int | None = 4471,
@@ -51,15 +65,13 @@ def dedup_then_scope(cls: DataFrame, workflow_id: int = 4471, version: str = "52
 
     A volunteer's earlier row in another workflow or version therefore
     suppresses the in-scope row.
-    The scope filter must stay above the window, so Catalyst cannot push it
-    down; the window sees all rows.
     """
-    return _of_version(keep_first(cls, PAIR_KEY), workflow_id, version)
+    return keep_first(cls, PAIR_KEY, _of_version(workflow_id, version))
 
 
-def _of_version(cls: DataFrame, workflow_id: int, version: str) -> DataFrame:
-    """Rows of one workflow whose version reads exactly ``version``."""
-    return cls.filter((F.col("workflow_id") == workflow_id) & (F.col("workflow_version") == version))
+def _of_version(workflow_id: int, version: str) -> Column:
+    """True for rows of one workflow whose version reads exactly ``version``."""
+    return (F.col("workflow_id") == workflow_id) & (F.col("workflow_version") == version)
 
 
 def rank_within(df: DataFrame, key, order, out: str = "__rank") -> DataFrame:
@@ -94,7 +106,7 @@ def duplicate_surplus_rows(cls: DataFrame, workflow_id: int = 4471,
     """
     order = [c for c in FIRST_ORDER + TIE_ORDER if c in cls.columns]
     ranked = rank_within(cls.withColumn("__subject", C.subject_id()), PAIR_KEY, order).filter(F.col("__rank") > 1)
-    return (_of_version(ranked, workflow_id, version)
+    return (ranked.filter(_of_version(workflow_id, version))
             .select("classification_id", "user_name", F.col("__subject").alias("subject_id"),
                     "workflow_id", "workflow_version", "created_at",
                     F.col("__rank").alias("dup_rank")))

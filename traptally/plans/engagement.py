@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traptally.functions import columns as C
 from traptally.operators import activity as A
 from traptally.operators import dedup as D
 from traptally.operators import flatten as X
 from traptally.operators import scope as S
 from traptally.operators import sessions as U
 from traptally.operators import stats as T
+from traptally.session import materialize
 from traptally.sources import files, tables
 
 WORKFLOW_ID = 4471
@@ -34,8 +36,11 @@ def clean_rows(spark: SparkSession, data_dir: str, workflow_id: int | None = WOR
 def project_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of project-wide figures for workflow 4471, major version 52."""
     scoped = S.scope_major(_cls(spark, data_dir), WORKFLOW_ID, MAJOR)
-    kept = D.keep_first(S.live_only(scoped))
-    return T.project_statistics(scoped, kept)
+    kept = D.keep_first(S.live_only(scoped)).withColumn("subject_ids", C.subject_id())
+    # The figures are separate aggregates, so the few columns they need are written once.
+    needed = kept.select("classification_id", "created_at", "user_name", "user_ip", "subject_ids",
+                         F.lit(None).cast("string").alias("subject_data"))
+    return T.project_statistics(scoped, materialize(needed, "clean_classifications"))
 
 
 def write_project_statistics(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
