@@ -83,3 +83,39 @@ def test_summary_report_writer_registers_stages(spark, data_root):
     assert written.count() == direct.count()
     for view in ("classifications_nodups", "species_consensus", "modal_animal_count", "summary_report"):
         assert spark.table(view).count() >= 0
+
+
+# Made up for the test: cells with line breaks, quotes, commas and edge spaces, and cells that are no JSON objects.
+TRICKY = '{"note": " a, \\"b\\"\\n "}'
+
+
+def test_csv_cells_may_hold_line_breaks(spark, data_root):
+    src = tables.classifications(spark, f"{data_root}/sf0.001").limit(3).withColumn("user_name", F.lit(' two\nlines, "quoted" '))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    files.write_csv(src, out)
+    assert Counter(map(tuple, files.read_classification_csv(spark, out).collect())) == Counter(map(tuple, src.collect()))
+
+
+def test_subject_ingest_keeps_or_quarantines_every_row(spark):
+    columns = [f.name for f in schemas.SUBJECTS]
+    rows = [(1, 1, 4471, 5, TRICKY, '{\n"0": "x"}', 3, None, ""), (2, 1, None, 5, "[1]", "{}", 3, None, "blank"),
+            (3, 1, 4471, 5, "{}", "no json", 3, None, None)]
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files.write_csv(spark.createDataFrame(rows, schemas.SUBJECTS), f"{tmp}/csv", quote_all=True)
+    kept = export.ingest_subject_csv(spark, f"{tmp}/csv", f"{tmp}/typed")
+    assert kept.columns == columns and [tuple(r) for r in kept.collect()] == [(*rows[0][:8], None)]
+    assert tuple(export.ingest_counts(spark, f"{tmp}/typed", "subjects").first()) == (3, 1, 2)
+    reasons = spark.read.parquet(f"{tmp}/typed/subjects_quarantine").select("subject_id", "reason").collect()
+    assert {tuple(r) for r in reasons} == {(2, "metadata is not a JSON object"), (3, "locations is not a JSON object")}
+
+
+def test_ingested_workflow_exports_feed_the_catalog(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("workflows", "workflow_contents"):
+        files.write_csv(tables.read_table(spark, src, name), f"{tmp}/{name}.csv")
+    items = export.ingest_workflow_csvs(spark, f"{tmp}/workflows.csv", f"{tmp}/workflow_contents.csv", f"{tmp}/typed")
+    assert {r.source for r in items.select("source").distinct().collect()} == {"workflows", "workflow_contents"}
+    for name in ("workflows", "workflow_contents"):
+        got, want = (Counter(map(tuple, tables.read_table(spark, d, name).collect())) for d in (f"{tmp}/typed", src))
+        assert got == want
