@@ -89,6 +89,33 @@ def consensus_from_votes(counts: DataFrame, blank: str = X.BLANK_CHOICE, tie_bre
         F.size(tied).cast("int").alias("n_tied"))
 
 
+def retirement_limits(marks: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFrame:
+    """How often the first n classifications of a subject already give its final species, for every n.
+
+    ``marks`` also carries ``created_at``, which orders a subject's
+    classifications. A choice only gains votes, so the leader after n rows is
+    the best (votes, choice) reached so far: running sums and a running
+    minimum replace a consensus per subject and n.
+    """
+    order = ["created_at", "classification_id", "user_name"]
+    rows = Window.partitionBy("subject_id").orderBy(*order)
+    votes = (marks.filter(F.col("subject_id").isNotNull())
+                  .withColumn("n", F.dense_rank().over(rows))
+                  .groupBy("subject_id", "n", "choice").agg(F.count(F.lit(1)).alias("votes")))
+    so_far = F.sum("votes").over(Window.partitionBy("subject_id", "choice").orderBy("n"))
+    standing = votes.withColumn("standing", F.struct((-so_far).alias("v"), (F.col("choice") == F.lit(blank)).alias("b"),
+                                                      F.col("choice").alias("c")))
+    per_row = standing.groupBy("subject_id", "n").agg(F.min("standing").alias("best"))
+    by_subject = Window.partitionBy("subject_id")
+    leaders = per_row.select("subject_id", "n", F.min("best").over(by_subject.orderBy("n"))["c"].alias("leader"),
+                             F.min("best").over(by_subject)["c"].alias("final"), F.max("n").over(by_subject).alias("total"))
+    return (leaders.groupBy(F.col("n").alias("classification_limit"))
+                   .agg(F.count(F.lit(1)).alias("n_subjects"), F.count_if(F.col("leader") == F.col("final")).alias("n_settled"),
+                        F.sum(F.col("total") - F.col("n")).alias("n_saved"))
+                   .select("classification_limit", "n_subjects", "n_settled",
+                           (F.col("n_settled") / F.col("n_subjects")).alias("share_settled"), "n_saved"))
+
+
 def modal_animal_count(marks: DataFrame) -> DataFrame:
     """Per (subject, choice), the most-voted HOWMANY answer, ties kept.
 

@@ -217,6 +217,48 @@ def score_marks(marks: DataFrame, skill: DataFrame, prior_marks: float = 2.0) ->
                  .select(*[marks[c] for c in marks.columns], score.alias("score")))
 
 
+def species_records(skill: DataFrame) -> DataFrame:
+    """Per volunteer and species they marked: how many marks and how many proved right."""
+    return (skill.filter(F.col("choice").isNotNull()).groupBy("user_name", F.col("choice").alias("species"))
+                 .agg(F.sum(_right_marks()).alias("n_found"), F.sum("n").alias("n_marked")))
+
+
+def score_choices(marks: DataFrame, records: DataFrame) -> DataFrame:
+    """Each classification's distinct choices, scored (n_found + 1) / (n_marked + 2) from ``species_records``."""
+    choices = marks.select("classification_id", "subject_id", "user_name", "choice").distinct()
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_found", "n_marked")]
+    return (choices.join(records.withColumnRenamed("species", "choice"), ["user_name", "choice"], "left")
+                   .select("classification_id", "subject_id", "user_name", "choice", *counts)
+                   .withColumn("score", (F.col("n_found") + 1) / (F.col("n_marked") + 2)))
+
+
+def consensus_validation(marks: DataFrame, winners: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFrame:
+    """Per species: how the volunteers' consensus compares with the experts' answers.
+
+    ``marks`` carries ``gold_standard``; ``winners`` is the plurality consensus
+    of the other rows. An expert answer is the earliest gold row of a subject.
+    Only subjects that both experts and volunteers marked count.
+    """
+    is_gold = F.coalesce("gold_standard", F.lit(False))
+    known = marks.filter(F.col("subject_id").isNotNull())
+    answers = (known.filter(is_gold).groupBy("subject_id", "classification_id", "user_name")
+                    .agg(F.collect_set(F.when(F.col("choice") != F.lit(blank), F.col("choice"))).alias("__said")))
+    expert = (answers.groupBy("subject_id").agg(F.min_by("__said", F.struct("classification_id", "user_name")).alias("__said"))
+                     .join(known.filter(~is_gold).select("subject_id").distinct(), "subject_id", "left_semi"))
+    theirs = winners.join(expert.select("subject_id"), "subject_id", "left_semi").select(
+        "subject_id", "species", F.col("species_fraction_support").alias("support"))
+    named = expert.select("subject_id", F.explode("__said").alias("species"), F.lit(True).alias("__expert")).join(
+        theirs, ["subject_id", "species"], "full")
+    by_expert, by_volunteers = F.col("__expert").isNotNull(), F.col("support").isNotNull()
+    return (named.groupBy("species").agg(
+                F.count_if(by_expert).alias("n_expert"), F.count_if(by_volunteers).alias("n_volunteers"),
+                F.count_if(by_expert & by_volunteers).alias("n_both"),
+                F.avg(F.when(by_expert, F.col("support"))).alias("mean_support_right"),
+                F.avg(F.when(~by_expert, F.col("support"))).alias("mean_support_wrong"))
+            .select("species", "n_expert", "n_volunteers", "n_both", F.try_divide("n_both", "n_expert").alias("recall"),
+                    F.try_divide("n_both", "n_volunteers").alias("precision"), "mean_support_right", "mean_support_wrong"))
+
+
 def truth_labels(gold_sets: DataFrame, consensus: DataFrame) -> DataFrame:
     """Gold-standard species where experts labelled the photo, else the consensus."""
     gold = gold_sets.select("subject_id", F.explode("__gold").alias("true_species"), F.lit("gold").alias("source"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from traptally.operators import consensus as K
 from traptally.operators import dedup as D
 from traptally.operators import flatten as X
+from traptally.operators import plurality as P
 from traptally.operators import quality as Q
 from traptally.operators import scope as S
 from traptally.plans import consensus as PC
 from traptally.plans import flatten as PF
+from traptally.session import materialize
 from traptally.sources import tables
 
 WORKFLOW_ID = 4471
@@ -60,20 +62,49 @@ def reliability_weighted_consensus(spark: SparkSession, data_dir: str) -> DataFr
     return Q.reliability_weighted_consensus(spark, PC._marks(spark, data_dir))
 
 
+def _skill(clean: DataFrame, marks: DataFrame) -> DataFrame:
+    gold = (Q.choice_sets(clean.filter(F.coalesce("gold_standard", F.lit(False))))
+             .groupBy("subject_id")
+             .agg(F.min_by("choice_set", F.struct("classification_id", "created_at")).alias("__gold")))
+    return Q.volunteer_skill(marks, Q.truth_labels(gold, K.species_consensus(marks)))
+
+
 def volunteer_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per volunteer and true species: confusion counts, smoothed choice probabilities, accuracy.
 
     Truth labels are the expert gold-standard sets where a photo has them,
     else the volunteers' consensus.
     """
-    clean = _clean(spark, data_dir)
-    sets = Q.choice_sets(clean)
-    gold = (sets.filter(F.coalesce(F.col("gold_standard"), F.lit(False)))
-                .groupBy("subject_id")
-                .agg(F.min_by("choice_set", F.struct("classification_id", "created_at")).alias("__gold")))
-    marks = PC._marks(spark, data_dir)
-    truth = Q.truth_labels(gold, K.species_consensus(marks))
-    return Q.volunteer_skill(marks, truth)
+    return _skill(_clean(spark, data_dir), PC._marks(spark, data_dir))
+
+
+def score_new_classifications(spark: SparkSession, data_dir: str, split: str = "2025-05-01 00:00:00 UTC") -> DataFrame:
+    """Species marks made from ``split`` on, scored by the volunteer's earlier marks of that species.
+
+    The record of each volunteer is learned from earlier rows alone and saved,
+    then joined to the new rows, so a new row never changes another's score.
+    Repeats are removed over all rows first.
+    """
+    rows = materialize(D.dedup_then_scope(tables.classifications(spark, data_dir), WORKFLOW_ID, VERSION), "unique_rows")
+    is_past = F.col("created_at") < F.lit(split).cast("timestamp")
+    past = rows.filter(is_past)
+    records = materialize(Q.species_records(_skill(S.live_only(past), X.survey_marks(past))), "volunteer_records")
+    return Q.score_choices(X.survey_marks(rows.filter(~is_past)), records)
+
+
+def consensus_gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per species: recall, precision and support of the multi-species consensus against expert answers."""
+    cls = tables.classifications(spark, data_dir)
+    rows = D.keep_first(S.live_only(S.scope_exact(cls, WORKFLOW_ID, VERSION)), D.PAIR_KEY)
+    marks = materialize(X.survey_marks(rows, ["gold_standard"]), "validation_marks")
+    volunteers = marks.filter(~F.coalesce("gold_standard", F.lit(False)))
+    return Q.consensus_validation(marks, P.plurality_consensus(P.survey_marks_as_votes(volunteers), "subject_id"))
+
+
+def retirement_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every n: on how many photos the first n classifications already give the final species."""
+    rows = D.dedup_then_scope(tables.classifications(spark, data_dir), WORKFLOW_ID, VERSION)
+    return K.retirement_limits(X.survey_marks(rows, ["created_at"]))
 
 
 def volunteer_mark_scores(spark: SparkSession, data_dir: str) -> DataFrame:

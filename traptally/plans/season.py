@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traptally.operators import dedup as D
+from traptally.operators import detections
 from traptally.operators import flatten as X
 from traptally.operators import plurality as P
 from traptally.operators import scope as S
+from traptally.session import materialize
 from traptally.sources import files, tables
 
 
@@ -35,6 +37,30 @@ def season_plurality_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.season_plurality(publish_season_votes(spark, data_dir))
 
 
+def _captures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Photographed subjects and their consensus species, each written once for the joins that follow."""
+    subjects = detections.captured_subjects(tables.season_votes(spark, data_dir))
+    winners = season_plurality_consensus(spark, data_dir).select("subject_code", "species", "species_count_median")
+    return materialize(subjects, "captured_subjects"), materialize(winners, "season_winners")
+
+
+def site_detection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, site and species: found, not found or nothing seen, day by day, for occupancy models."""
+    return detections.detection_history(*_captures(spark, data_dir))
+
+
+def species_detection_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Independent detections: photos of a species at a site less than 30 minutes apart count as one."""
+    return detections.detection_events(*_captures(spark, data_dir))
+
+
+def write_detections(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the detection histories and events as Parquet tables below ``out_dir``."""
+    captures = _captures(spark, data_dir)
+    detections.detection_history(*captures).write.parquet(f"{out_dir}/site_detection_history")
+    detections.detection_events(*captures).write.parquet(f"{out_dir}/species_detection_events")
+
+
 def eligible_season_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season 8 lines without the tutorial subject or blank-retired subjects."""
     return S.eligible_season_votes(tables.season_votes(spark, data_dir), "8", "CTE0000001")

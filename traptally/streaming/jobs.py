@@ -17,7 +17,7 @@ All state lives below ``<spark.checkpoint.dir>/<job>/`` on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traptally import schemas
@@ -174,6 +174,25 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly(spark, out)
 
 
+def with_settled(hourly: DataFrame, late_hours: int = 72) -> DataFrame:
+    """A series without gaps, where ``settled`` marks hours that ended ``late_hours`` or more before the newest row.
+
+    Rows that arrive later still correct their hour. Hours are whole, so the
+    newest row's hour decides as its exact time would.
+    """
+    series = A.fill_silent_hours(hourly)
+    # One row for each hour, so a window over all of them stays small.
+    newest = F.max("time_start").over(Window.partitionBy())
+    return series.withColumn("settled", F.unix_seconds(newest) - F.unix_seconds("time_end") >= late_hours * 3600)
+
+
+def hourly_activity_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly series of the arriving export, silent hours included, with the hours that may still change."""
+    out = state_dir(spark, "hourly_live")
+    run_hourly(spark, export_path(data_dir), out)
+    return with_settled(read_hourly(spark, out))
+
+
 # --- sessions -----------------------------------------------------------------------------
 
 def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
