@@ -33,8 +33,11 @@ def write_published_season(spark: SparkSession, data_dir: str, public_dir: str,
 
 
 def season_plurality_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plurality consensus per subject of the published season."""
-    return P.season_plurality(publish_season_votes(spark, data_dir))
+    """Plurality consensus per subject of the published season.
+
+    The condensed votes are aggregated in several ways, so they are written once.
+    """
+    return P.season_plurality(materialize(publish_season_votes(spark, data_dir), "condensed_votes"))
 
 
 def _captures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
