@@ -10,7 +10,7 @@ import pytest
 
 from traptally.llm import embedding_neighbours, jaccard_join, packing, repeated_spans
 from traptally.llm.graph import connected_components
-from traptally.llm.near_pairs import exact_groups
+from traptally.llm.near_pairs import bucket_links, exact_groups
 
 DOCS = "doc_id long, text string, node string, document string, kept string"
 
@@ -51,6 +51,21 @@ def test_similar_documents_equal_brute_force(spark, texts):
     assert len({r.component for r in found.values()}) == len(texts) - 4
 
 
+@pytest.mark.parametrize("block", [10_000, 30])
+def test_all_rows_of_a_bucket_are_compared(spark, block):
+    draw = np.random.default_rng(6)
+    rows, expected = [], set()
+    for bucket, size in enumerate([1, 2, 45, 50, 301]):
+        bits = draw.integers(-2**63, 2**63, (size, 2))
+        first = len(rows)
+        for i in range(size // 2):  # the two rows of a pair lie half a bucket apart
+            bits[size // 2 + i] = bits[i] ^ [1 << i % 60, 5]
+            expected.add((first + i, first + size // 2 + i))
+        rows += [(bucket, first + i, *map(int, b)) for i, b in enumerate(bits)]
+    table = spark.createDataFrame(rows, "bucket long, node long, bits1 long, bits2 long").repartition(3)
+    assert {tuple(sorted(r)) for r in bucket_links(table, 10, block=block).collect()} == expected
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     values = [i // 2 for i in range(60)]
     members = spark.createDataFrame([(i, 1, v) for i, v in enumerate(values)], "node long, copies long, value long")

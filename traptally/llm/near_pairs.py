@@ -1,19 +1,21 @@
 """Similarity joins in two steps, shared by the operators that link near-duplicates.
 
-Rows that fall into one hash bucket are compared with their neighbours there by a
-bit sketch; the components of these links gather each similar group. Then all
-pairs inside a group are compared exactly, in blocks of a fixed size, so neither
-a frequent bucket nor a large group is ever held by one task, and pairs are
-counted where they are found instead of being written out.
+Rows that fall into one hash bucket are all compared there by a bit sketch; the
+components of these links gather each similar group. Then all pairs inside a group
+are compared exactly. Both steps work in blocks of a fixed size, so neither a
+frequent bucket nor a large group is ever held by one task, and pairs are counted
+where they are found instead of being written out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traptally.llm.graph import connected_components
@@ -21,26 +23,77 @@ from traptally.session import materialize
 
 # Takes the members of a block, and those of a second one or None, and returns which pairs are linked.
 Linker = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
-
-
-def bucket_links(rows: DataFrame, max_distance: int, neighbours: int = 3, hot: int = 20_000) -> DataFrame:
+# Buckets with up to this many rows are compared together, larger ones each by itself.
+FEW = 64
+
+
+def _near(bits: np.ndarray, others: np.ndarray, max_distance: int) -> np.ndarray:
+    return np.bitwise_count(bits ^ others).sum(axis=-1, dtype=np.uint8) <= max_distance
+
+
+def _spanning_links(nodes: np.ndarray, bits: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Links that connect all rows which near pairs connect; a row that is reached is not compared again."""
+    left, reached = np.arange(len(nodes)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        at = reached.pop()
+        near = _near(bits[left], bits[at], max_distance)
+        if near.any():
+            found, left = left[near], left[~near]
+            yield np.stack([np.full(len(found), nodes[at]), nodes[found]])
+            reached.extend(found)
+
+
+def _links_of_buckets(starts: np.ndarray, nodes: np.ndarray, bits: np.ndarray, max_distance: int) -> np.ndarray:
+    """Compare all pairs inside each bucket; buckets lie one after the other and begin at ``starts``."""
+    sizes = np.diff(np.append(starts, len(nodes)))
+    links = [np.zeros((2, 0), np.int64)]
+    for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW], strict=True):
+        links += _spanning_links(nodes[start:start + size], bits[start:start + size], max_distance)
+    # how many rows of its bucket follow each row, where the bucket is small
+    after = np.repeat(np.where(sizes > FEW, 0, starts + sizes - 1), sizes) - np.arange(len(nodes))
+    rows, step = np.flatnonzero(after > 0), 1
+    while len(rows):
+        found = rows[_near(bits[rows], bits[rows + step], max_distance)]
+        links.append(np.stack([nodes[found], nodes[found + step]]))
+        step += 1
+        rows = rows[after[rows] >= step]
+    return np.concatenate(links, axis=1)
+
+
+def bucket_links(rows: DataFrame, max_distance: int, block: int = 10_000) -> DataFrame:
     """Links between rows of one bucket whose sketches differ in at most ``max_distance`` bits.
 
     ``rows`` holds ``bucket``, ``node`` and the sketch ``bits1``, ``bits2`` (two
-    64-bit numbers). Each row meets the ``neighbours`` before it. Buckets with
-    over ``hot`` rows are split by a hash that differs from bucket to bucket, so
-    that the buckets of other hash tables join their parts again. Returns ``src``
-    and ``dst``.
+    64-bit numbers). All pairs of a bucket are compared. Buckets with over
+    ``block`` rows are dealt into blocks, and every two blocks meet in a task of
+    their own. Returns ``src`` and ``dst``; in large buckets only as many links
+    as connect the same rows.
     """
-    large = materialize(rows.groupBy("bucket").count().where(F.col("count") > hot), "hot-buckets")
-    parts = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.coalesce("count", F.lit(1)) / hot))
-    placed = rows.join(large, "bucket", "left").select("bucket", parts.alias("part"), "node", "bits1", "bits2")
-    order = Window.partitionBy("bucket", "part").orderBy("node")
-    met = F.array(*[F.lag(F.struct("node", "bits1", "bits2"), k).over(order) for k in range(1, neighbours + 1)])
-    near = F.filter(met, lambda other: F.bit_count(other["bits1"].bitwiseXOR(F.col("bits1")))
-                    + F.bit_count(other["bits2"].bitwiseXOR(F.col("bits2"))) <= max_distance)
-    found = placed.select("node", near.alias("near")).where(F.size("near") > 0)
-    return found.select(F.col("node").alias("src"), F.explode("near.node").alias("dst")).distinct()
+    large = materialize(rows.groupBy("bucket").count().where(F.col("count") > block), "large-buckets")
+    blocks = F.ceil(F.col("count") / block).cast("long")
+    side = F.pmod(F.xxhash64("node"), blocks)
+    pairs = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != side),
+                        lambda other: F.least(side, other) * blocks + F.greatest(side, other))
+    placed = rows.join(large, "bucket", "left").select(
+        "bucket", F.explode(F.when(F.col("count").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pairs)).alias("pair"),
+        "node", "bits1", "bits2")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 5), np.int64)
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns], axis=1)])
+            starts = np.flatnonzero(np.append(True, (held[1:, :2] != held[:-1, :2]).any(axis=1))[:len(held)])
+            # the last bucket may go on in the next batch
+            end = len(held) if batch is None or not len(held) else starts[-1]
+            src, dst = _links_of_buckets(starts[starts < end], held[:end, 2], held[:end, 3:].view(np.uint64), max_distance)
+            held = held[end:]
+            yield pa.record_batch({"src": src, "dst": dst})
+
+    together = placed.repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
+    return together.mapInArrow(compare, "src long, dst long").distinct()
 
 
 def _count_pairs(members: pd.DataFrame, linker: Linker) -> pd.DataFrame:
