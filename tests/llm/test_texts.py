@@ -89,6 +89,15 @@ def test_visible_text(spark):
     assert html_text.visible_text("<div>" * 3000 + "deep" + "<a " * 3000).startswith("deep")
 
 
+def test_attribute_values_of_any_length():
+    long = "<b>no</b> " * 2000
+    assert html_text.visible_text(f"a<div data-props='{long}' hidden>no</div><p title=\"{long}\">b</p>") == "a\n\nb"
+    assert html_text.visible_text("<p title=\"x>a</p><p class=y'z>b</p>") == "a\n\nb"
+    # made-up broken markup: no tag ends, as the only > lies inside a value
+    for part in ("<a x=' ", "<a x=\" y=' ", "<a", "<a b "):
+        assert html_text.visible_text(part * 50_000 + "<i z=\">\"") is not None
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir() -> str:
     if not os.environ.get("TOKENIZER_DIR"):

@@ -34,9 +34,10 @@ IMPLIED_ENDS = {
     "thead": (_PART, ("table",)), "tbody": (_PART, ("table",)), "tfoot": (_PART, ("table",)),
     "body": (("head",), ()),
 }
-# A start tag. Quoted values may hold ">" up to a length that keeps scanning linear for broken markup.
-START_TAG = re.compile(r"""<([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]{0,4096}+"|'[^']{0,4096}+'|["'])*+)>""")
-ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s]++)))?""")
+TAG_NAME = re.compile(r"<([a-zA-Z][^\s/>]*+)")
+# An attribute up to its value's opening quote, or with its unquoted value. It also matches where there is none.
+ATTRIBUTE = re.compile(r"""[\s/]*+(=?[^\s/>=]*+)(?:\s*+=\s*+(?:(["'])|([^\s>]*+)))?""")
+UNQUOTED = re.compile(r"[^\s>]*+")
 # Elements whose content is no markup, up to their end tag.
 RAW = frozenset("script style textarea title iframe noframes xmp".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -61,6 +62,37 @@ class TreeBuilder:
     def __init__(self):
         self.root = Node("html", {})
         self.open = [self.root]
+        # places in the page from which no tag ends
+        self.endless: set[int] = set()
+
+    def _attributes(self, html: str, at: int) -> tuple[dict[str, str], int]:
+        """The attributes from ``at`` on and where their tag ends, or -1 if it does not.
+
+        A quoted value may have any length and hold ">". A quote that is never
+        closed is part of the value. Places that led to no end are remembered,
+        which keeps scanning linear for broken markup.
+        """
+        found, passed = {}, []
+        while at not in self.endless:
+            passed.append(at)
+            part = ATTRIBUTE.match(html, at)
+            name, quote, value = part.groups()
+            at = part.end()
+            if quote:
+                end = html.find(quote, at)
+                if end >= 0:
+                    value, at = html[at:end], end + 1
+                else:
+                    value = UNQUOTED.match(html, at)[0]
+                    at += len(value)
+            if name:
+                found[name.lower()] = unescape(value or "")
+            if at == len(html):
+                break
+            if html[at] == ">":
+                return found, at + 1
+        self.endless.update(passed)
+        return {}, -1
 
     def feed(self, html: str) -> None:
         """Split ``html`` into tags, comments and text; what can't be a tag is text."""
@@ -73,10 +105,15 @@ class TreeBuilder:
                 self.text(unescape(html[at:start]))
             if start == len(html):
                 return
-            tag = START_TAG.match(html, start)
+            tag = TAG_NAME.match(html, start)
             if tag:
-                name, at = tag[1].lower(), tag.end()
-                self.start_tag(name, {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(tag[2])})
+                attributes, at = self._attributes(html, tag.end())
+                if at < 0:
+                    self.text(unescape(tag[0]))
+                    at = tag.end()
+                    continue
+                name = tag[1].lower()
+                self.start_tag(name, attributes)
                 if name in RAW:
                     end = re.compile(f"</{name}", re.I).search(html, at)
                     self.text(html[at:end.start() if end else len(html)])
