@@ -98,6 +98,12 @@ def test_attribute_values_of_any_length():
         assert html_text.visible_text(part * 50_000 + "<i z=\">\"") is not None
 
 
+@pytest.mark.parametrize("tag", ["font", "div", "span", "b><i"])
+def test_elements_stay_open_at_any_depth(tag):
+    page = f"<{tag}>" * 30_000 + "a<script>no</script><div hidden>no<p>no</div><table><tr><td>k<td>v<tr><td>long<td>1</table><pre>x<b>y</b></pre>"
+    assert html_text.visible_text(page) == "a\n\nk     v\nlong  1\n\nxy"
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir() -> str:
     if not os.environ.get("TOKENIZER_DIR"):

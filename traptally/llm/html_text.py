@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -41,7 +43,8 @@ UNQUOTED = re.compile(r"[^\s>]*+")
 # Elements whose content is no markup, up to their end tag.
 RAW = frozenset("script style textarea title iframe noframes xmp".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-MAX_DEPTH = 200
+# Lines that start with so much space are not indented further, or lists nested without end would fill the memory.
+FAR_IN = " " * 1000
 
 
 class Node:
@@ -62,6 +65,8 @@ class TreeBuilder:
     def __init__(self):
         self.root = Node("html", {})
         self.open = [self.root]
+        # for each tag the places of its elements in self.open, but for the root
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         # places in the page from which no tag ends
         self.endless: set[int] = set()
 
@@ -131,14 +136,19 @@ class TreeBuilder:
 
     def _close(self, tags: tuple[str, ...], borders: frozenset | tuple) -> None:
         """End the outermost open element among ``tags`` that no border hides, with all inside it."""
-        found = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in borders:
-                break
-            if self.open[i].tag in tags:
-                found = i
-        if found:
-            del self.open[found:]
+        border = self._last(borders)
+        inside = [places[k] for places in map(self.places.__getitem__, tags) if (k := bisect_right(places, border)) < len(places)]
+        if inside:
+            self._cut(min(inside))
+
+    def _last(self, tags: frozenset | tuple) -> int:
+        """The place of the innermost open element among ``tags``, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _cut(self, place: int) -> None:
+        """End the open element at ``place`` and all inside it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "html":
@@ -149,20 +159,18 @@ class TreeBuilder:
         if tag in BLOCKS:
             self._close(("p",), ("table", "td", "th", "button"))
             if self.open[-1].tag == "head":
-                self.open.pop()
+                self._cut(len(self.open) - 1)
         node = Node(tag, attributes)
         self.open[-1].children.append(node)
-        # past this depth elements become siblings, which keeps their text in order
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def end_tag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "thead", "tbody", "tfoot"):
-                return
+        place = self._last((tag,))
+        border = 0 if tag in ("table", "tr", "thead", "tbody", "tfoot") else self._last(("td", "th", "table"))
+        if place and place >= border:
+            self._cut(place)
 
     def text(self, data: str) -> None:
         self.open[-1].children.append(data)
@@ -203,9 +211,26 @@ class _Page:
         self.gap |= spaced
 
 
-def _rendered(node: Node) -> list[str]:
+# A step of rendering: it yields the steps that it needs and is sent their results, so depth takes no recursion.
+Step = Generator["Step", list[str] | None, list[str] | None]
+
+
+def _finish(step: Step) -> list[str] | None:
+    """Run a step with all those that it needs and return its result."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
+def _rendered(node: Node) -> Step:
     page = _Page()
-    _render(node, page)
+    yield _render(node, page)
     page.end_line()
     return page.lines
 
@@ -219,15 +244,19 @@ def _rows(node: Node) -> Iterator[Node]:
                 yield from _rows(child)
 
 
-def _table(node: Node) -> list[str]:
+def _table(node: Node) -> Step:
     """Rows as lines, each column as wide as its widest cell; a cell with several lines makes its row taller."""
-    before = [line for child in node.children if isinstance(child, Node) and child.tag not in ("tr", "thead", "tbody", "tfoot")
-              and not child.hidden() for line in _rendered(child)]
+    before = []
+    for child in node.children:
+        if isinstance(child, Node) and child.tag not in ("tr", "thead", "tbody", "tfoot") and not child.hidden():
+            before += yield _rendered(child)
     before += [" ".join(child.split()) for child in node.children if isinstance(child, str) and child.strip()]
     grid = []
     for row in _rows(node):
-        cells = [_rendered(c) if isinstance(c, Node) else [" ".join(c.split())] for c in row.children
-                 if not (c.hidden() if isinstance(c, Node) else not c.strip())]
+        cells = []
+        for c in row.children:
+            if not (c.hidden() if isinstance(c, Node) else not c.strip()):
+                cells.append((yield _rendered(c)) if isinstance(c, Node) else [" ".join(c.split())])
         if any(cells):
             grid.append(cells)
     widths: list[int] = []
@@ -242,7 +271,7 @@ def _table(node: Node) -> list[str]:
     return before + lines
 
 
-def _list(node: Node) -> list[str]:
+def _list(node: Node) -> Step:
     """Items with a dash or their number; further lines of an item are indented below its text."""
     start = node.attributes.get("start") or "1"
     number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
@@ -255,16 +284,26 @@ def _list(node: Node) -> list[str]:
             if child.tag == "li":
                 mark = f"{number}. " if node.tag == "ol" else "- "
                 number += 1
-            found = _rendered(child)
-            lines += [(" " * len(mark) if i else mark) + line if line else "" for i, line in enumerate(found)]
+            found = yield _rendered(child)
+            lines += [mark + line if line and not i else " " * len(mark) + line if line and not line.startswith(FAR_IN) else line
+                      for i, line in enumerate(found)]
     return lines
 
 
 def _verbatim(node: Node) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else "" if c.hidden() else _verbatim(c) for c in node.children)
+    found, left = [], node.children[::-1]
+    while left:
+        child = left.pop()
+        if isinstance(child, str):
+            found.append(child)
+        elif child.tag == "br":
+            found.append("\n")
+        elif not child.hidden():
+            left += reversed(child.children)
+    return "".join(found)
 
 
-def _render(node: Node, page: _Page) -> None:
+def _render(node: Node, page: _Page) -> Step:
     for child in node.children:
         if isinstance(child, str):
             page.text(child)
@@ -276,20 +315,22 @@ def _render(node: Node, page: _Page) -> None:
             page.text(f" {child.attributes.get('alt') or ''} ")
         elif child.tag in LISTS or child.tag in ("table", "pre"):
             page.block(True)
-            found = _table(child) if child.tag == "table" else _list(child) if child.tag in LISTS else (
-                _verbatim(child).strip("\n").split("\n"))
+            if child.tag == "pre":
+                found = _verbatim(child).strip("\n").split("\n")
+            else:
+                found = yield _table(child) if child.tag == "table" else _list(child)
             if any(found):
                 page.put(found)
             page.block(True)
         elif child.tag in BLOCKS:
             page.block(child.tag in SPACED)
-            _render(child, page)
+            yield _render(child, page)
             page.block(child.tag in SPACED)
         elif child.tag == "input":
             if (child.attributes.get("type") or "").lower() in ("submit", "button", "reset"):
                 page.text(f" {child.attributes.get('value') or ''} ")
         else:
-            _render(child, page)
+            yield _render(child, page)
 
 
 def visible_text(html: str | None) -> str:
@@ -298,7 +339,7 @@ def visible_text(html: str | None) -> str:
     builder.feed(html or "")
     if builder.root.hidden():
         return ""
-    return "\n".join(_rendered(builder.root))
+    return "\n".join(_finish(_rendered(builder.root)))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
