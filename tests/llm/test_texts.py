@@ -66,6 +66,13 @@ def test_quality_rules(spark):
     assert quality_rules.quality_verdicts(docs.where("false")).count() == 0
 
 
+def test_small_sources_keep_their_clean_documents(spark):
+    prose = [(i, made_up("abcdefgh", 60, i), "x", "prose") for i in range(400)]
+    code = [(1000 + i, re.sub(" ", " $ ", made_up("abcdefgh", 60, i)), "x", "code") for i in range(30)]
+    docs = spark.createDataFrame(prose + code, "doc_id long, text string, lang string, source string")
+    assert all(r.kept for r in quality_rules.quality_verdicts(docs).collect())
+
+
 def test_quality_scores(spark):
     texts = [made_up("abcdefgh", 30 + i % 50, i) for i in range(400)]
     texts = [t.upper() + "!!" if i % 5 == 0 else t for i, t in enumerate(texts)] + ODD_TEXTS

@@ -116,9 +116,10 @@ def adaptive_thresholds(measured: DataFrame, min_rows: int = 200) -> DataFrame:
     """Fences for each language and source, from quantile sketches of the documents that pass the base rules.
 
     Returns ``lang_key``, ``source_key`` and one ``max_`` column per ratio. A
-    group with fewer than ``min_rows`` documents takes the fences of its
-    language, whose sketch is merged from those of its sources. Null languages
-    and sources form groups of their own.
+    group with fewer than ``min_rows`` documents takes the higher of its own
+    fence and that of its language, whose sketch is merged from those of its
+    sources: few documents tell little, but code or tables differ from prose in
+    any number. Null languages and sources form groups of their own.
     """
     ratios = _ratios()
     by_source = materialize(
@@ -126,11 +127,11 @@ def adaptive_thresholds(measured: DataFrame, min_rows: int = 200) -> DataFrame:
             F.count("*").alias("rows"), *[F.kll_sketch_agg_double(ratios[f.name]).alias(f.name) for f in FENCES]), "sketches")
     by_language = _upper_fences(by_source.groupBy("lang_key").agg(
         *[F.kll_merge_agg_double(f.name).alias(f.name) for f in FENCES]), ["lang_key"])
-    own = _upper_fences(by_source.where(F.col("rows") >= min_rows), ["lang_key", "source_key"])
-    groups = by_source.select("lang_key", "source_key").join(
-        by_language.select("lang_key", F.struct(*[f"max_{f.name}" for f in FENCES]).alias("general")), "lang_key").join(
-        own.select("lang_key", "source_key", F.struct(*[f"max_{f.name}" for f in FENCES]).alias("own")), ["lang_key", "source_key"], "left")
-    return groups.select("lang_key", "source_key", F.coalesce("own", "general").alias("limits")).select("lang_key", "source_key", "limits.*")
+    limits = [f"max_{f.name}" for f in FENCES]
+    groups = _upper_fences(by_source, ["lang_key", "source_key", "rows"]).join(
+        by_language.select("lang_key", F.struct(*limits).alias("general")), "lang_key")
+    return groups.select("lang_key", "source_key", *[
+        F.when(F.col("rows") >= min_rows, F.col(x)).otherwise(F.greatest(x, f"general.{x}")).alias(x) for x in limits])
 
 
 def _group_keys() -> list[Column]:
