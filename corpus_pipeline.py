@@ -21,7 +21,8 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without letters go."""
-    model = language_id.fit_language_model(docs.where(F.col("lang").isNotNull()))
+    # with the id, copies of a text are drawn one by one
+    model = language_id.fit_language_model(docs.where(F.col("lang").isNotNull()), order=F.xxhash64("doc_id", "text"))
     judged = language_id.identify_languages(docs, model)
     return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 

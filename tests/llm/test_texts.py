@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from traptally.llm import chat_format, html_text, language_id, packing, quality_classifier, quality_rules, sentencepiece_codec
 
 ODD_TEXTS = [None, "", "  ", "123 !!", "a", "\n\n x\ty", "日本語 🎉🎉", "<s> <|endoftext|> ▁x", "word " * 3000, "\x00\x01 \\ é"]
@@ -39,6 +40,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_copies_are_drawn_one_by_one(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language_id, "fit_language_model", lambda docs, order=F.col("text"): drawn.append(docs.select(order).distinct().count()))
+    monkeypatch.setattr(language_id, "identify_languages", lambda docs, model: docs.withColumns({"lang_pred": F.lit("x"), "score": F.lit(1.0)}))
+    docs = spark.createDataFrame([(i, "the same text", "x") for i in range(50)], "doc_id long, text string, lang string")
+    corpus_pipeline.known_language(spark, docs, "")
+    assert drawn == [50]
+
+
 def brute_counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
