@@ -152,6 +152,18 @@ def test_sentencepiece_parity_and_round_trip(spark, tokenizer_dir):
     assert decoded == {i: reference.decode(reference.encode(t or "")) for i, t in enumerate(texts)}
 
 
+def test_differences_from_the_library_are_errors(tokenizer_dir):
+    model = sentencepiece_codec.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    codec = sentencepiece_codec.PieceCodec(model, verify=True)
+    compared, compare = [], codec._compare
+    codec._compare = lambda marked, ids: (compared.append(marked), compare(marked, ids))
+    codec.encode_batch(["x \u2581\u2581indented"])
+    assert any("\u2581\u2581indented" in text for text in compared)
+    codec.normalized = lambda text: "\u2581other"
+    with pytest.raises(ValueError, match="normalizer"):
+        codec.encode_batch(["text"])
+
+
 def test_chat_layouts_become_one_template(spark):
     # made-up records in three layouts, read into one wide schema
     wide = "id long, messages array<struct<role:string,content:string>>, prompt string, response string, instruction string, input string, output string"

@@ -105,7 +105,8 @@ class PieceCodec:
     """Encodes and decodes like the SentencePiece model in ``data``.
 
     With ``verify``, every new word (or text, where words can't be told apart)
-    is encoded by the SentencePiece library too, and a difference is an error.
+    is encoded by the SentencePiece library too, and so is every hundredth text
+    of a batch as it came; a difference is an error.
     """
 
     def __init__(self, data: bytes, verify: bool = False):
@@ -157,7 +158,13 @@ class PieceCodec:
                 start = end
         rest = [w for w in words if alone(w)]
         for text, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[text] = np.array(found.ids, np.int32).tobytes()
+            ids = np.array(found.ids, np.int32)
+            if text == SPACE:  # no text is a single marker, but one can end with it
+                before = f"{SPACE}a"
+                self._compare(before + text, np.append(self.tokenizer.encode(before, add_special_tokens=False).ids, ids))
+            else:
+                self._compare(text, ids)
+            self.known[text] = ids.tobytes()
 
     def _compare(self, marked: str, ids: np.ndarray) -> None:
         """Check the ids of a normalised text, and that they decode to it."""
@@ -168,7 +175,16 @@ class PieceCodec:
             raise ValueError("the rebuilt tokenizer differs from the model")
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. Words that were met before are looked up."""
+        """Token ids of each text. With ``verify``, some texts are compared as they came, before normalising."""
+        found = self._encode_batch(texts)
+        if self.reference:
+            for text, ids in zip(texts[::100], found[::100], strict=True):
+                if not np.array_equal(self.reference.encode(text), ids):
+                    raise ValueError("the rebuilt normalizer or tokenizer differs from the model")
+        return found
+
+    def _encode_batch(self, texts: list[str]) -> list[np.ndarray]:
+        """Words that were met before are looked up."""
         marked = [self.normalized(text) for text in texts]
         if not self.by_word:
             whole = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
