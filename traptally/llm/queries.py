@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from traptally.llm import (
     embedding_neighbours,
+    fill_in_middle,
     html_text,
     jaccard_join,
     language_id,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     repeated_spans,
     sentencepiece_codec,
+    warc,
 )
-from traptally.session import materialize
+from traptally.session import materialize, scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,3 +139,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_spans.remove_repeats(docs).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every web page to WARC archives, read them back and tell how each page is stored.
+
+    Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` of the full page,
+    ``record_type`` (``response``, or ``revisit`` for all but one of equal pages) and
+    ``refers_to``, the page that a revisit names. Bytes and digests of stored pages are
+    taken from what was read, those of revisits from their headers.
+    """
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    stored = F.col("payload").isNotNull()
+    return warc.read_archives(spark, path).select(
+        warc.key_of(F.col("record_id")).try_cast("long").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("http_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, warc.sha1_base32(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", warc.key_of(F.col("refers_to")).try_cast("long").alias("refers_to"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of documents in short: their number, the longest one and digests.
+
+    Returns ``doc_id`` and ``n_runs``; ``start``, ``length``, ``period`` and ``exponent_milli`` (1,000
+    times length / period) of the longest run, the first of equally long ones, null
+    without runs; ``runs_sha256`` of all runs, a line each, and ``collapsed_sha256`` of
+    the text that keeps one period of each.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("longest"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[x].cast("string") for x in ("start", "length", "period")]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), (-F.col("best.longest")).alias("length"),
+        F.col("best.period").alias("period"), F.floor(-1000 * F.col("best.longest") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def documents_with_middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and what can be rebuilt from it.
+
+    Returns ``doc_id``, ``n`` (code points), ``form``, ``prefix_chars``, ``middle_chars`` and the
+    digests ``output_sha256`` and ``restored_sha256`` (of the text rebuilt from output and form).
+    """
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
