@@ -83,6 +83,15 @@ def test_small_sources_keep_their_clean_documents(spark):
     assert all(r.kept for r in quality_rules.quality_verdicts(docs).collect())
 
 
+def test_verdicts_do_not_change_with_the_size_of_a_source(spark):
+    others = [(i, made_up("abcdefgh", 60, i), "x", "noisy" if i % 2 else "mixed") for i in range(400)]
+    others = [(i, re.sub(" ", " $ ", t), s, o) if o == "noisy" else (i, t, s, o) for i, t, s, o in others]
+    own = [(1000 + i, made_up("abcdefgh", 60, i), "x", "grows") for i in range(199)] + [(5000, re.sub(" ", " $ ", made_up("abcdefgh", 60, 1)), "x", "grows")]
+    docs = spark.createDataFrame(others + own, "doc_id long, text string, lang string, source string")
+    kept = [{r.doc_id for r in quality_rules.quality_verdicts(rows).where("kept").collect()} for rows in (docs.where("doc_id <> 1000"), docs)]
+    assert kept[1] - kept[0] == {1000} and not kept[0] - kept[1]
+
+
 def test_quality_scores(spark):
     texts = [made_up("abcdefgh", 30 + i % 50, i) for i in range(400)]
     texts = [t.upper() + "!!" if i % 5 == 0 else t for i, t in enumerate(texts)] + ODD_TEXTS
@@ -131,7 +140,6 @@ def tokenizer_dir() -> str:
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, tokenizer_dir):
     definition = packing.read_tokenizer(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     found = {}
     for r in packing.tokenized_pieces(docs, definition, 2, 100, ["doc_id"]).orderBy("doc_id", "piece").collect():
@@ -166,14 +174,19 @@ def test_differences_from_the_library_are_errors(tokenizer_dir):
 
 def test_chat_layouts_become_one_template(spark):
     # made-up records in three layouts, read into one wide schema
-    wide = "id long, messages array<struct<role:string,content:string>>, prompt string, response string, instruction string, input string, output string"
+    wide = ("id long, messages array<struct<role:string,content:string>>, prompt string, response string, instruction string, input string, "
+            "output string, conversations array<struct<`from`:string,value:string>>")
     marks = r"<|end|> \<| \\ <|user|>"
+    odd_role = "a|>\n<|b|>\\"
     records = spark.createDataFrame([
-        (0, [("human", marks), ("gpt", "hi\n"), (None, None)], None, None, None, None, None),
-        (1, None, "p", marks, None, None, None), (2, None, None, None, "do", "this", "done"),
-        (3, None, None, None, "do", None, "done"), (4, [], None, None, None, None, None), (5, None, None, None, None, None, None)], wide)
-    expected = {0: [("user", marks), ("assistant", "hi\n"), ("", "")], 1: [("user", "p"), ("assistant", marks)],
-                2: [("user", "do\n\nthis"), ("assistant", "done")], 3: [("user", "do"), ("assistant", "done")], 4: [], 5: None}
+        (0, [("human", marks), (odd_role, "hi\n"), (None, None)], None, None, None, None, None, None),
+        (1, None, "p", marks, None, None, None, None), (2, None, None, None, "do", "this", "done", None),
+        (3, None, None, None, "do", None, "done", None), (4, [], None, None, None, None, None, None),
+        (5, None, None, None, None, None, None, None),
+        (6, None, None, None, None, None, None, [("human", marks), ("gpt", "hi\n"), (None, None)])], wide)
+    expected = {0: [("human", marks), (odd_role, "hi\n"), ("", "")], 1: [("user", "p"), ("assistant", marks)],
+                2: [("user", "do\n\nthis"), ("assistant", "done")], 3: [("user", "do"), ("assistant", "done")], 4: [], 5: None,
+                6: [("user", marks), ("assistant", "hi\n"), ("", "")]}
     turns = chat_format.canonical_turns(records)
     assert {r.id: r.turns and [tuple(t) for t in r.turns] if r.turns is not None else None for r in turns.collect()} == expected
     made = chat_format.format_turns(turns).select("id", "segments", chat_format.read_turns(chat_format.training_text(F.col("segments"))).alias("read"))

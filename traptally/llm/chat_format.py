@@ -4,7 +4,7 @@ A record's layout is told by a hash of its nested field paths, which selects a
 declarative mapping to canonical turns. The template writes each turn as
 ``<|role|>``, a line break, the text, ``<|end|>`` and a line break. Inside roles
 and texts ``\`` becomes ``\\`` and ``<|`` becomes ``<\|``, so no text can pass for
-a mark and every text can be read back exactly.
+a mark and every text can be read back exactly; in roles, ``|>`` becomes ``|\>`` too.
 """
 
 from __future__ import annotations
@@ -63,15 +63,18 @@ def layout_fingerprint(records: DataFrame) -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    role = F.coalesce(role, F.lit(""))
-    named = F.coalesce(F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])[role], role)
-    return F.struct(named.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+
+
+def _common_name(speaker: Column) -> Column:
+    """The role of a speaker in layouts that name who a turn is ``from``."""
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])[speaker], speaker)
 
 
 def _turns(mapping: tuple) -> Column:
     if isinstance(mapping[0], str):
         column, role, text = mapping
-        return F.transform(F.col(column), lambda m: _turn(m[role], m[text]))
+        return F.transform(F.col(column), lambda m: _turn(_common_name(F.coalesce(m[role], F.lit(""))) if role == "from" else m[role], m[text]))
     parts = [(role, (fields,) if isinstance(fields, str) else fields) for role, fields in mapping]
     return F.array(*[_turn(F.lit(role), F.concat_ws("\n\n", *[F.nullif(F.col(c), F.lit("")) for c in fields])) for role, fields in parts])
 
@@ -79,7 +82,8 @@ def _turns(mapping: tuple) -> Column:
 def canonical_turns(records: DataFrame) -> DataFrame:
     """Add ``turns``, an array of ``role`` and ``text``, by the mapping of each row's layout.
 
-    Null roles and texts become empty. ``turns`` is null where no layout matches.
+    Roles stay as they are, but for layouts that name a speaker (``from``). Null roles
+    and texts become empty. ``turns`` is null where no layout matches.
     Other columns pass through; an input column ``turns`` is replaced.
     """
     present = {p for f in records.schema.fields for p in field_paths(f.name, f.dataType)}
@@ -95,6 +99,10 @@ def escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit(OPEN), F.lit("<\\|"))
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit("|>"), F.lit("|\\>"))
+
+
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
@@ -110,7 +118,7 @@ def format_turns(conversations: DataFrame, learned: str = "assistant") -> DataFr
         return F.struct(text.alias("text"), loss.alias("loss"))
 
     parts = F.transform("turns", lambda t: F.array(
-        segment(F.concat(F.lit(OPEN), escape(t["role"]), F.lit(CLOSE)), F.lit(False)),
+        segment(F.concat(F.lit(OPEN), escape_role(t["role"]), F.lit(CLOSE)), F.lit(False)),
         segment(escape(t["text"]), t["role"] == learned), segment(F.lit(END), F.lit(False))))
     return conversations.withColumn("segments", F.flatten(parts)).drop("turns")
 

@@ -40,17 +40,17 @@ def _byte_alphabet() -> dict[str, int]:
 def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, for a tokenizer given as JSON text.
 
-    Strings of special tokens inside a text are ordinary text. A plain byte-level
-    vocabulary whose merges come in id order is run by a faster library with the
-    same ids; whatever that one can't take, and any other tokenizer, goes through
-    the tokenizers library.
+    The ids are those of the tokenizers library, which reads the string of a special
+    token inside a text as that token. A plain byte-level vocabulary whose merges come
+    in id order is run by a faster library with the same ids; texts with such
+    strings, whatever that library can't take, and any other tokenizer go through the
+    tokenizers library.
     """
     loaded = []  # on first use, as few texts need it
 
     def general(text: str) -> np.ndarray:
         if not loaded:
             loaded.append(Tokenizer.from_str(definition))
-            loaded[0].encode_special_tokens = True
         return np.array(loaded[0].encode(text, add_special_tokens=False).ids, np.uint32)
 
     spec = json.loads(definition)
@@ -69,6 +69,8 @@ def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
     fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
+        if any(token in text for token in special):
+            return general(text)
         try:
             return np.asarray(fast.encode_to_numpy(text, disallowed_special=()), np.uint32)
         except (ValueError, UnicodeError):  # texts on which its pattern engine gives up

@@ -112,26 +112,27 @@ def _upper_fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
     return sketches.select(*keys, *limits)
 
 
-def adaptive_thresholds(measured: DataFrame, min_rows: int = 200) -> DataFrame:
+def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     """Fences for each language and source, from quantile sketches of the documents that pass the base rules.
 
-    Returns ``lang_key``, ``source_key`` and one ``max_`` column per ratio. A
-    group with fewer than ``min_rows`` documents takes the higher of its own
-    fence and that of its language, whose sketch is merged from those of its
-    sources: few documents tell little, but code or tables differ from prose in
-    any number. Null languages and sources form groups of their own.
+    Returns ``lang_key``, ``source_key`` and one ``max_`` column per ratio: the higher of
+    the group's own fence and that of its language, whose sketch is merged from those
+    of its sources. Code or tables differ from prose, so their own fence counts; few
+    documents tell little, so what is common in the language passes everywhere. The
+    rule is the same for groups of any size. Null languages and sources form groups
+    of their own.
     """
     ratios = _ratios()
     by_source = materialize(
         measured.where(~base_failed()).groupBy(*_group_keys()).agg(
-            F.count("*").alias("rows"), *[F.kll_sketch_agg_double(ratios[f.name]).alias(f.name) for f in FENCES]), "sketches")
+            *[F.kll_sketch_agg_double(ratios[f.name]).alias(f.name) for f in FENCES]), "sketches")
     by_language = _upper_fences(by_source.groupBy("lang_key").agg(
         *[F.kll_merge_agg_double(f.name).alias(f.name) for f in FENCES]), ["lang_key"])
     limits = [f"max_{f.name}" for f in FENCES]
-    groups = _upper_fences(by_source, ["lang_key", "source_key", "rows"]).join(
+    groups = _upper_fences(by_source, ["lang_key", "source_key"]).join(
         by_language.select("lang_key", F.struct(*limits).alias("general")), "lang_key")
     return groups.select("lang_key", "source_key", *[
-        F.when(F.col("rows") >= min_rows, F.col(x)).otherwise(F.greatest(x, f"general.{x}")).alias(x) for x in limits])
+        F.greatest(x, f"general.{x}").alias(x) for x in limits])
 
 
 def _group_keys() -> list[Column]:

@@ -19,7 +19,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from traptally.session import materialize
+from traptally.session import materialize, scratch_path
 
 LINE, GAP, MAGIC = "\r\n", "\r\n\r\n", "WARC/1."
 # Hadoop's line reader can miss a separator that begins like its own inside, as GAP + MAGIC does, where two splits meet.
@@ -110,8 +110,10 @@ def read_pieces(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("piece"))
     head = _head(F.concat("value", F.lit("\n")))  # the mark after a piece holds its last line break
     announced = _field(head, "Content-Length").try_cast("long") + F.octet_length(head) + len(GAP)
-    return materialize(read.select("*", F.octet_length("value").cast("long").alias("size"), announced.alias("needed"),
-                                   F.startswith("value", F.lit(MAGIC)).alias("opens")), "archive_pieces")
+    found = read.select("*", F.octet_length("value").cast("long").alias("size"), announced.alias("needed"), F.startswith("value", F.lit(MAGIC)).alias("opens"))
+    place = scratch_path(spark, "archive_pieces")
+    found.write.option("compression", "zstd").parquet(place)  # whole pages, which compress well
+    return spark.read.parquet(place)
 
 
 def follow_chain(pieces: DataFrame) -> DataFrame:
