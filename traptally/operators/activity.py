@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traptally.functions import columns as C
@@ -77,3 +77,34 @@ def approx_hourly_distinct_users(rows: DataFrame, lg_k: int = 14) -> DataFrame:
     return (rows.groupBy(F.date_trunc("hour", "created_at").alias("time_start"))
                 .agg(F.count(F.lit(1)).alias("n_class"),
                      F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).alias("approx_users")))
+
+
+def concurrent_volunteers(sessions: DataFrame) -> DataFrame:
+    """Per UTC hour, the largest number of volunteers active at one moment and the mean number.
+
+    ``sessions`` has ``session_start`` and ``session_end``, both moments included. Each
+    session is cut at full hours, so every hour can count its own starts and ends
+    in order: nothing is carried from one hour to the next. Moments at which nothing
+    changes the number are added up first. ``peak_at`` is the first moment of the peak.
+    Silent hours between the first and the last have 0.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours = F.sequence(F.date_trunc("hour", "session_start"), F.date_trunc("hour", "session_end"), hour)
+    first, last, begin = F.unix_micros("session_start"), F.unix_micros("session_end"), F.unix_micros("time_start")
+    length = 3600 * C.MICROS_PER_SECOND
+    parts = (sessions.select("session_start", "session_end", F.explode(hours).alias("time_start"))
+                     .select("time_start", F.greatest(first, begin).alias("from"), F.least(last, begin + length).alias("to")))
+    # times are whole microseconds, so a volunteer is gone one after the last moment
+    changes = parts.select("time_start", (F.col("to") - F.col("from")).alias("active"), F.explode(F.array(
+        F.struct(F.col("from").alias("at"), F.lit(1).alias("change")), F.struct((F.col("to") + 1).alias("at"), F.lit(-1).alias("change")))).alias("c"))
+    moments = changes.groupBy("time_start", F.col("c.at").alias("at")).agg(
+        F.sum("c.change").alias("change"), F.sum(F.when(F.col("c.change") == 1, F.col("active"))).alias("active"))
+    present = F.sum("change").over(Window.partitionBy("time_start").orderBy("at"))
+    peaks = moments.withColumn("present", present).groupBy("time_start").agg(
+        F.max(F.struct("present", (-F.col("at")).alias("sooner"))).alias("peak"), F.sum("active").alias("active"))
+    spine = (peaks.agg(F.min("time_start").alias("lo"), F.max("time_start").alias("hi"))
+                  .select(F.explode(F.sequence("lo", "hi", hour)).alias("time_start")))
+    return spine.join(peaks, "time_start", "left").select(
+        "time_start", (F.col("time_start") + hour).alias("time_end"), F.coalesce("peak.present", F.lit(0)).cast("bigint").alias("peak_volunteers"),
+        F.coalesce(F.timestamp_micros(-F.col("peak.sooner")), "time_start").alias("peak_at"),
+        (F.coalesce("active", F.lit(0)) / F.lit(float(length))).alias("mean_volunteers"))

@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traptally.functions import columns as C
+from traptally.operators import medians as M
+from traptally.session import materialize
+
+# Volunteers with so many rows have their medians selected over many tasks.
+LARGE_VOLUNTEER = 5_000_000
 
 ORDER = ["created_at", "classification_id"]
 
@@ -66,15 +71,36 @@ def with_duration_minutes(rows: DataFrame) -> DataFrame:
                          / F.lit(float(C.MICROS_PER_MINUTE))))
 
 
-def session_table(sessioned: DataFrame, user: str = "user_name") -> DataFrame:
-    """One row per (volunteer, session): size, span, summed and median duration."""
+def _with_selected(totals: DataFrame, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``totals`` with column ``name`` set to the median duration of ``rows``, found without gathering a group."""
+    micros = rows.select(*keys, F.round(F.col("d") * C.MICROS_PER_MINUTE).cast("bigint").alias("__micros"))
+    found = M.selected_medians(micros, keys, "__micros").withColumn("median", F.col("median") / F.lit(float(C.MICROS_PER_MINUTE)))
+    return totals.join(found, keys, "left").withColumn(name, F.col("median")).select(*totals.columns)
+
+
+def session_table(sessioned: DataFrame, user: str = "user_name", large: DataFrame | None = None) -> DataFrame:
+    """One row per (volunteer, session): size, span, summed and median duration.
+
+    ``large`` lists volunteers with very many rows. Their medians are selected in
+    passes, so that no task holds all durations of a session.
+    """
     total = [F.max("user_sessions").alias("user_sessions")] if "user_sessions" in sessioned.columns else []
-    return (sessioned.groupBy(user, "session_number")
-                     .agg(F.count(F.lit(1)).alias("n_class"),
-                          F.min("created_at").alias("session_start"),
-                          F.max("created_at").alias("session_end"),
-                          F.sum("d").alias("length_minutes"),
-                          F.median("d").cast("double").alias("median_duration_minutes"), *total))
+
+    def table(rows: DataFrame, median: F.Column) -> DataFrame:
+        return (rows.groupBy(user, "session_number")
+                    .agg(F.count(F.lit(1)).alias("n_class"),
+                         F.min("created_at").alias("session_start"),
+                         F.max("created_at").alias("session_end"),
+                         F.sum("d").alias("length_minutes"),
+                         median.cast("double").alias("median_duration_minutes"), *total))
+
+    if large is None:
+        return table(sessioned, F.median("d"))
+    needed = [c for c in (user, "session_number", "created_at", "d", "user_sessions") if c in sessioned.columns]
+    rows = materialize(sessioned.select(*needed), "session_rows")
+    theirs = rows.join(large, user, "left_semi")
+    return table(rows.join(large, user, "left_anti"), F.median("d")).unionByName(
+        _with_selected(table(theirs, F.lit(None)), theirs, [user, "session_number"], "median_duration_minutes"))
 
 
 PROFILE_COLUMNS = [
@@ -88,19 +114,20 @@ PROFILE_COLUMNS = [
 ]
 
 
-def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
+def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0, large: DataFrame | None = None) -> DataFrame:
     """Per volunteer: sessions, time spent, session sizes and lengths, early versus late.
 
     Two aggregates joined on the volunteer: one over rows (partial
     aggregation makes the hot volunteer cheap), one over the much smaller
-    session table.
+    session table. ``large`` lists volunteers with very many rows, whose median
+    duration is selected in passes.
     """
     timed = with_duration_minutes(rows)
     sessioned = sessionize(timed, gap_minutes, with_total=True)
     # Exact copies share (created_at, id); the time value itself breaks that tie.
     first_key = F.struct("created_at", "classification_id", "started_at")
     last_key = F.struct("created_at", "classification_id", "finished_at")
-    per_user = timed.groupBy("user_name").agg(
+    totals = [
         F.max(F.when(C.is_registered(), F.col("user_id"))).alias("user_id"),
         F.count(F.lit(1)).alias("n_class"),
         F.min(F.to_date("created_at")).alias("first_day"),
@@ -108,8 +135,15 @@ def user_session_profile(rows: DataFrame, gap_minutes: float = 60.0) -> DataFram
         F.min_by("started_at", first_key).alias("__first_start"),
         F.max_by("finished_at", last_key).alias("__last_finish"),
         F.sum("d").alias("time_spent_classifying_total_minutes"),
-        F.avg("d").alias("class_length_mean_overall"),
-        F.median("d").cast("double").alias("class_length_median_overall"))
+        F.avg("d").alias("class_length_mean_overall")]
+    median = "class_length_median_overall"
+    if large is None:
+        per_user = timed.groupBy("user_name").agg(*totals, F.median("d").cast("double").alias(median))
+    else:
+        theirs = timed.join(large, "user_name", "left_semi")
+        others = timed.join(large, "user_name", "left_anti")
+        per_user = others.groupBy("user_name").agg(*totals, F.median("d").cast("double").alias(median)).unionByName(
+            _with_selected(theirs.groupBy("user_name").agg(*totals).withColumn(median, F.lit(None).cast("double")), theirs, ["user_name"], median))
     days = (timed.select("user_name", F.to_date("created_at").alias("day")).distinct()
                  .groupBy("user_name").agg(F.count(F.lit(1)).cast("int").alias("n_days")))
     sess = session_table(sessioned)

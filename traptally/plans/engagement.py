@@ -13,10 +13,12 @@ from traptally.functions import columns as C
 from traptally.operators import activity as A
 from traptally.operators import dedup as D
 from traptally.operators import flatten as X
+from traptally.operators import medians as M
 from traptally.operators import scope as S
 from traptally.operators import sessions as U
 from traptally.operators import stats as T
-from traptally.session import materialize
+from traptally.operators import turnover as V
+from traptally.session import materialize, scratch_path
 from traptally.sources import files, tables
 
 WORKFLOW_ID = 4471
@@ -120,15 +122,29 @@ def sessionize_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per volunteer session."""
-    timed = U.with_duration_minutes(_cls(spark, data_dir)).select(
-        "classification_id", "user_name", "created_at", "d")
-    return U.session_table(U.sessionize(timed))
+    rows = _cls(spark, data_dir)
+    timed = U.with_duration_minutes(rows).select("classification_id", "user_name", "created_at", "d")
+    return U.session_table(U.sessionize(timed), large=M.large_groups(rows, "user_name", U.LARGE_VOLUNTEER))
+
+
+def concurrent_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many volunteers were active at one moment: the peak, when it was first reached, and the mean."""
+    sessioned = U.sessionize(_cls(spark, data_dir).select("classification_id", "user_name", "created_at"))
+    spans = sessioned.groupBy("user_name", "session_number").agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"))
+    return A.concurrent_volunteers(spans)
+
+
+def volunteer_turnover(spark: SparkSession, data_dir: str, workflow_id: int = WORKFLOW_ID) -> DataFrame:
+    """Returned, lost and gained volunteers between any two weeks, from one stored summary a day."""
+    store = scratch_path(spark, "volunteer_days")
+    V.store_daily_volunteers(S.scope_major(_cls(spark, data_dir), workflow_id, None), store)
+    return V.weekly_turnover(spark.read.parquet(store))
 
 
 def user_session_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-volunteer session profile over all rows."""
     rows = _cls(spark, data_dir).select("classification_id", "user_name", "user_id", "created_at", "metadata")
-    return U.user_session_profile(rows)
+    return U.user_session_profile(rows, large=M.large_groups(rows, "user_name", U.LARGE_VOLUNTEER))
 
 
 def hourly_activity_report(spark: SparkSession, data_dir: str, workflow_id: int | None = WORKFLOW_ID,
