@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traptally.operators import accounts as AC
 from traptally.operators import consensus as K
 from traptally.operators import dedup as D
+from traptally.operators import error_rates as ER
 from traptally.operators import flatten as X
 from traptally.operators import plurality as P
 from traptally.operators import quality as Q
@@ -120,3 +122,34 @@ def volunteer_mark_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range of choice-list sizes and counts of multi-mark and agreeing repeat pairs."""
     return Q.repeat_audit_summary(PF.repeat_classification_audit(spark, data_dir))
+
+
+def _unique_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.dedup_then_scope(tables.classifications(spark, data_dir), WORKFLOW_ID, VERSION)
+
+
+def same_answer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that share ten photos or more and answer at least 80% of them alike."""
+    return AC.same_answer_accounts(AC.answer_keys(_unique_rows(spark, data_dir)))
+
+
+def error_rate_consensus(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """The most probable species of each photo, given how every volunteer mistakes one species for another."""
+    votes = materialize(ER.distinct_votes(_unique_rows(spark, data_dir)), "distinct_votes")
+    truth, _, choices = ER.learn_error_rates(votes, rounds)
+    return ER.most_probable(truth, votes, choices)
+
+
+def write_error_rates(spark: SparkSession, data_dir: str, out_dir: str, rounds: int = 20) -> DataFrame:
+    """Write the consensus and each volunteer's error rates below ``out_dir``.
+
+    Returns on how many photos with an expert's answer this consensus and the plain
+    majority name a species that the expert saw.
+    """
+    rows = materialize(_unique_rows(spark, data_dir), "unique_rows")
+    votes = materialize(ER.distinct_votes(rows), "distinct_votes")
+    truth, rates, choices = ER.learn_error_rates(votes, rounds)
+    ER.most_probable(truth, votes, choices).write.parquet(f"{out_dir}/error_rate_consensus")
+    ER.error_rate_table(rates, choices).write.parquet(f"{out_dir}/error_rates")
+    learned = spark.read.parquet(f"{out_dir}/error_rate_consensus")
+    return ER.expert_comparison(rows, {"error rates": learned, "majority": K.species_consensus(X.survey_marks(rows))})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from traptally.operators import dedup as D
 from traptally.operators import detections
 from traptally.operators import flatten as X
+from traptally.operators import occupancy as O
 from traptally.operators import plurality as P
 from traptally.operators import scope as S
 from traptally.session import materialize
@@ -52,6 +53,16 @@ def site_detection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.detection_history(*_captures(spark, data_dir))
 
 
+def site_occupancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and species: the share of sites it occupies and the daily chance to detect it there."""
+    return O.occupancy_estimates(site_detection_history(spark, data_dir))
+
+
+def write_occupancy(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the occupancy estimates as one CSV file below ``out_dir``; there is one row per season and species."""
+    files.write_csv(site_occupancy_model(spark, data_dir).coalesce(1), out_dir)
+
+
 def species_detection_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent detections: photos of a species at a site less than 30 minutes apart count as one."""
     return detections.detection_events(*_captures(spark, data_dir))
