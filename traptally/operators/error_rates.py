@@ -11,6 +11,7 @@ per photo, with a place for each choice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ def _rates(votes: DataFrame, truth: DataFrame, n: int) -> DataFrame:
     """Per volunteer and given choice: the smoothed rate of that choice for every true choice, as an array."""
     seen = (votes.join(truth, "subject_id").groupBy("user_name", "given")
                  .agg(_each(n, lambda t: F.sum(F.col("p")[t])).alias("seen")))
-    total = seen.groupBy("user_name").agg(_each(n, lambda t: F.sum(F.col("seen")[t])).alias("total"))
-    return seen.join(total, "user_name").select("user_name", "given", F.zip_with(
+    # a volunteer has at most one entry for each choice here
+    own = seen.groupBy("user_name").agg(F.collect_list(F.struct("given", "seen")).alias("own"), _each(n, lambda t: F.sum(F.col("seen")[t])).alias("total"))
+    return own.select("user_name", "total", F.inline("own")).select("user_name", "given", F.zip_with(
         "seen", "total", lambda some, every: (some + SMOOTHING) / (every + SMOOTHING * n)).alias("rate"))
 
 
@@ -45,7 +47,9 @@ def _truth(votes: DataFrame, rates: DataFrame, prior: list[float]) -> DataFrame:
     """Per subject the probability of every choice. Logarithms keep products of many rates from vanishing."""
     logs = rates.select("user_name", "given", F.transform("rate", F.ln).alias("log"))
     summed = votes.join(logs, ["user_name", "given"]).groupBy("subject_id").agg(
-        _each(len(prior), lambda t: F.sum(F.col("log")[t]) + F.ln(F.lit(prior[t]))).alias("log"))
+        _each(len(prior), lambda t: F.sum(F.col("log")[t])).alias("log"))
+    # the numbers stay out of the sums, so that Spark compiles these once and not in every round
+    summed = summed.select("subject_id", F.zip_with("log", F.array(*[F.lit(log(p)) for p in prior]), lambda x, y: x + y).alias("log"))
     shifted = summed.select("subject_id", F.transform("log", lambda x: F.exp(x - F.array_max("log"))).alias("w"))
     total = F.aggregate("w", F.lit(0.0), lambda a, x: a + x)
     return shifted.withColumn("total", total).select("subject_id", F.transform("w", lambda x: x / F.col("total")).alias("p"))
@@ -64,10 +68,10 @@ def learn_error_rates(votes: DataFrame, rounds: int = 20) -> tuple[DataFrame, Da
     place = F.array_position(F.array(*map(F.lit, choices)) if n else F.array().cast("array<string>"), F.col("choice")) - 1
     votes = materialize(votes.select("subject_id", "user_name", place.cast("int").alias("given")), "votes")
     truth = materialize(votes.groupBy("subject_id").agg(_each(n, lambda t: F.avg((F.col("given") == t).cast("double"))).cast("array<double>").alias("p")), "truth")
-    rates = votes.select("user_name", "given", F.array().cast("array<double>").alias("rate")).limit(0)
+    rates = _rates(votes, truth, n)
     for _ in range(rounds if n else 0):
         prior = list(truth.agg(*[F.avg(F.col("p")[t]) for t in range(n)]).first())
-        rates = materialize(_rates(votes, truth, n), "error_rates")
+        rates = _rates(votes, truth, n)
         truth = materialize(_truth(votes, rates, [max(p, 5e-324) for p in prior]), "truth")
     return truth, rates, choices
 
