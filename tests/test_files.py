@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
 import tempfile
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from traptally import schemas
@@ -119,3 +123,54 @@ def test_ingested_workflow_exports_feed_the_catalog(spark, data_root):
     for name in ("workflows", "workflow_contents"):
         got, want = (Counter(map(tuple, tables.read_table(spark, d, name).collect())) for d in (f"{tmp}/typed", src))
         assert got == want
+
+
+def test_ingest_without_a_valid_row(spark, data_root):
+    bad = tables.classifications(spark, f"{data_root}/sf0.001").limit(3).withColumn("metadata", F.lit("not json"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert tuple(export.write_ingested(spark, bad, out).first()) == (3, 0, 3)
+
+
+def test_scoped_reads_skip_most_row_groups(spark, data_root):
+    src = tables.classifications(spark, f"{data_root}/sf0.1")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data would end up in one file
+    try:
+        export.write_ingested(spark, src, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    month = dt.datetime(2025, 5, 10, tzinfo=dt.UTC)
+    groups = matching = 0
+    for path in Path(f"{out}/classifications/workflow_id=4471").glob("*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        place = {meta.schema.column(i).name: i for i in range(meta.num_columns)}
+        for g in range(meta.num_row_groups):
+            minor, created = (meta.row_group(g).column(place[c]).statistics for c in ("version_minor", "created_at"))
+            groups += 1
+            matching += minor.min <= 10 <= minor.max and created.max.replace(tzinfo=dt.UTC) >= month
+    assert groups >= 5 and matching <= groups / 2
+
+
+SEASON_LINE = ["c1", " Å b ", "CTE1", "e1", "2014-07-01 10:00:00 UTC", "", "8", "B1", "R1", "a.jpg;b.jpg", "2014-07-01 09:00:00;bad", "elk", " 3", "TRUE", "false ", "x", "", "true", "false"]
+
+
+def test_season_file_is_typed_or_quarantined(spark):
+    # made-up lines: valid, broken times, too few and too many cells, cells with quotes and line breaks
+    lines = [SEASON_LINE, [*SEASON_LINE[:9], "", "", "", "12", *SEASON_LINE[13:]], [*SEASON_LINE[:4], "2014-02-30 10:00:00 UTC", *SEASON_LINE[5:]],
+             [*SEASON_LINE[:4], "2014-07-01T10:00:00", *SEASON_LINE[5:]], SEASON_LINE[:18], [*SEASON_LINE, "more"],
+             ["c2", 'say "hi"\nthere', *SEASON_LINE[2:12], "11-50", *SEASON_LINE[13:]], SEASON_LINE]
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    with (folder / "season.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([schemas.SEASON_VOTE_COLUMNS, *lines])
+    typed = export.ingest_season_file(spark, str(folder / "season.csv"), f"{folder}/out")
+    rows = sorted(typed.collect(), key=lambda r: (r.classification_id, len(r.filenames)))
+    assert [(r.classification_id, r.user_name, r.species_count) for r in rows] == [
+        ("c1", " Å b ", None), ("c1", " Å b ", "3"), ("c1", " Å b ", "3"), ("c2", 'say "hi"\nthere', "11-50")]
+    at = typed.filter("species = 'elk'").select(F.unix_seconds("created_at"), F.unix_seconds(F.col("capture_timestamps")[0]), F.col("capture_timestamps")[1]).first()
+    assert tuple(at) == (1404208800, 1404205200, None)
+    assert (rows[0].filenames, rows[0].capture_timestamps, rows[0].species, rows[0].retire_reason) == ([], [], "", "")
+    assert [rows[1][c] for c in export.SEASON_FLAGS] == [True, False, None, None, True, False]
+    assert tuple(export.ingest_counts(spark, f"{folder}/out", "season_votes").first()) == (8, 4, 4)
+    reasons = Counter(r.reason for r in spark.read.parquet(f"{folder}/out/season_votes_quarantine").collect())
+    assert reasons == {"the line does not have 19 cells": 2, "created_at is not a UTC time": 2}

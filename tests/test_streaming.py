@@ -88,3 +88,33 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root):
     for job, batch in expected.items():
         found = _rows(job(spark, data_dir))
         assert found and found == _rows(batch), job.__name__
+
+
+def test_hourly_stream_takes_deliveries_without_the_workflow(spark, data_root):
+    cls = tables.classifications(spark, f"{data_root}/sf0.001")
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    half = F.col("created_at") < dt.datetime(2025, 4, 15)
+    other = cls.filter(F.col("workflow_id") != 4471)
+    parts = [other, cls.filter(half & (F.col("workflow_id") == 4471)), other, cls.filter(~half & (F.col("workflow_id") == 4471))]
+    for i, part in enumerate(parts):
+        _deliver(part, src, i)
+        J.run_hourly(spark, f"{src}/part*", out)
+        if i == 0:
+            assert J.read_hourly(spark, out).count() == 0
+    assert _rows(J.read_hourly(spark, out)) == _rows(A.hourly_activity(S.scope_major(cls, 4471, None)))
+
+
+def test_late_rows_join_stored_sessions(spark):
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    day = dt.datetime(2025, 4, 1)
+    deliveries = [[("a", 0), ("a", 100), ("b", 5), ("c", 0)], [("a", 50)], [("b", 65), ("c", 59), ("c", -30)]]
+    for i, rows in enumerate(deliveries):
+        cls = spark.createDataFrame([(u, day + dt.timedelta(minutes=m), n) for n, (u, m) in enumerate(rows)], "user_name string, created_at timestamp, classification_id long")
+        _deliver(tables.align_export(cls), src, i)
+        J.run_sessions(spark, f"{src}/part*", out, buckets=2)
+        sizes = sorted((r.user_name, int((r.session_start - day).total_seconds() // 60), r.n_class) for r in J.read_sessions(spark, out).collect())
+        assert sizes == [[("a", 0, 1), ("a", 100, 1), ("b", 5, 1), ("c", 0, 1)], [("a", 0, 3), ("b", 5, 1), ("c", 0, 1)],
+                         [("a", 0, 3), ("b", 5, 1), ("b", 65, 1), ("c", -30, 3)]][i]
+    # a batch writes the buckets of its own volunteers only
+    written = spark.read.parquet(f"{out}/sessions").select("batch_id", "bucket").distinct().collect()
+    assert len([r for r in written if r.batch_id == 1]) == 1

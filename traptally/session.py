@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # the default, INT96, has no statistics, so reads could not skip files by time
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from traptally import schemas
 from traptally.functions import columns as C
@@ -150,9 +151,11 @@ def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, workflow_id:
                      .groupBy(F.date_trunc("hour", "created_at").alias("time_start"), "user_name")
                      .agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.to_date("time_start")))
         part.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-        touched = (spark.read.parquet(f"{out_dir}/partials/batch_id={batch_id}")
+        # with its schema, a delivery without a row of the workflow can be read too
+        touched = (spark.read.schema(part.schema).parquet(f"{out_dir}/partials/batch_id={batch_id}")
                         .select("day", "time_start").distinct())
-        every = spark.read.parquet(f"{out_dir}/partials").filter(F.col("batch_id") <= batch_id)
+        every = (spark.read.schema(StructType([*part.schema, StructField("batch_id", LongType())])).parquet(f"{out_dir}/partials")
+                      .filter(F.col("batch_id") <= batch_id))
         per_user = (every.join(touched, ["day", "time_start"], "left_semi")
                          .groupBy("time_start", "user_name").agg(F.sum("n").alias("n")))
         _write_batch(_hourly_rows(per_user), f"{out_dir}/hourly", batch_id)
@@ -203,31 +206,53 @@ def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
              .select("user_name", "session_start", "session_end", "n_class"))
 
 
-def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, gap_minutes: float = 60.0) -> None:
-    """Per batch: store the narrow (volunteer, time, id) log, then re-emit the sessions of the
-    volunteers the batch touched, rebuilt from their whole committed log.
+def merge_sessions(sessions: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
+    """Unite a volunteer's sessions that overlap or lie less than ``gap_minutes`` apart."""
+    earlier = Window.partitionBy("user_name").orderBy("session_start", "session_end")
+    last_end = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    opens = last_end.isNull() | (F.unix_micros("session_start") - F.unix_micros(last_end) >= int(gap_minutes * C.MICROS_PER_MINUTE))
+    numbered = sessions.withColumn("__opens", opens.cast("int")).withColumn("__number", F.sum("__opens").over(earlier))
+    return (numbered.groupBy("user_name", "__number")
+                    .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_class").alias("n_class"))
+                    .drop("__number"))
 
-    A late row can merge or split a volunteer's sessions, so a touched
-    volunteer's sessions are replaced as a set: the newest batch that emitted
-    a volunteer holds that volunteer's current sessions.
+
+SESSION_STATE = "user_name string, session_start timestamp, session_end timestamp, n_class long, batch_id long, bucket int"
+
+
+def _current_buckets(state: DataFrame) -> DataFrame:
+    """The rows of the newest version of every bucket. There are as many versions as buckets and batches, not as rows."""
+    newest = state.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return state.join(newest, ["bucket", "batch_id"], "left_semi")
+
+
+def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, gap_minutes: float = 60.0, buckets: int = 64) -> None:
+    """Per batch: build the sessions of its rows and merge them into the stored ones.
+
+    Volunteers fall into ``buckets`` by name. A batch reads and rewrites the buckets
+    of its volunteers only, as a new version, and no single rows are kept: a late
+    row is a short session, which may extend a stored one or join two. The number of
+    buckets must stay the same for a state folder.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("user_name", "created_at", "classification_id"), f"{out_dir}/events", batch_id)
-        touched = batch.select("user_name").distinct()
-        every = (spark.read.parquet(f"{out_dir}/events").filter(F.col("batch_id") <= batch_id)
-                      .select("user_name", "created_at", "classification_id"))
-        events = every.join(touched, "user_name", "left_semi")
-        _write_batch(_session_rows(events, gap_minutes), f"{out_dir}/sessions", batch_id)
+        bucket = F.pmod(F.xxhash64("user_name"), F.lit(buckets)).cast("int")
+        rows = batch.select("user_name", "created_at", "classification_id")
+        new = _session_rows(rows, gap_minutes)
+        if batch_id:
+            touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+            stored = spark.read.schema(SESSION_STATE).parquet(f"{out_dir}/sessions")
+            old = _current_buckets(stored.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)))
+            new = merge_sessions(new.unionByName(old.select(*new.columns)), gap_minutes)
+        (new.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+            .parquet(f"{out_dir}/sessions/batch_id={batch_id}"))
 
     _run(read_stream(spark, source_dir), out_dir, handle)
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current sessions: each volunteer's set from the newest batch that emitted it."""
-    rows = spark.read.parquet(f"{out_dir}/sessions")
-    newest = rows.groupBy("user_name").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["user_name", "batch_id"]).select("user_name", "session_start", "session_end",
-                                                                "n_class")
+    """Current sessions: the newest version of every bucket of volunteers."""
+    rows = _current_buckets(spark.read.schema(SESSION_STATE).parquet(f"{out_dir}/sessions"))
+    return rows.select("user_name", "session_start", "session_end", "n_class")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +266,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 _CANDIDATE_COLUMNS = schemas.CLASSIFICATION_COLUMNS
 
 
-def _latest_version(spark: SparkSession, table_dir: str, before: int):
+def latest_version(spark: SparkSession, table_dir: str, before: int):
     """Path of the newest committed table version older than ``before``, or None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -275,7 +300,7 @@ def run_consensus_upsert(spark: SparkSession, source_dir: str, out_dir: str,
         every = every.filter(F.col("batch_id") <= batch_id).drop("batch_id")
         rows = every.join(touched, "__subject", "left_semi").drop("__subject")
         fresh = K.species_consensus(X.survey_marks(D.dedup_then_scope(rows, workflow_id, version)))
-        previous = _latest_version(spark, f"{out_dir}/table", batch_id)
+        previous = latest_version(spark, f"{out_dir}/table", batch_id)
         if previous is not None:
             kept = (spark.read.parquet(previous)
                          .join(touched.withColumnRenamed("__subject", "subject_id"), "subject_id", "left_anti"))
@@ -286,7 +311,7 @@ def run_consensus_upsert(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def read_consensus_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = _latest_version(spark, f"{out_dir}/table", 1 << 62)
+    latest = latest_version(spark, f"{out_dir}/table", 1 << 62)
     return spark.read.parquet(latest)
 
 
