@@ -106,6 +106,19 @@ def test_quality_scores(spark):
     assert {r.score for r in quality_classifier.score_documents(measured, none).collect()} == {0.5}
 
 
+def test_fields_drawings_and_details_show_what_a_reader_sees():
+    def see(html: str) -> str:
+        return html_text.visible_text(html)
+
+    assert see("a<textarea rows=2>b &lt;i> c</textarea>d") == "a b <i> c d"
+    assert see("in <select><option>x<option selected>y</select> now") == "in y now"
+    assert see("<select><optgroup label=g><option>x<option>y</select><select multiple><option>p<option>q</select>") == "x p q"
+    assert see("<svg><title>t</title><defs><text>no</text></defs><text>one</text><g><text>two</text></g></svg>") == "one two"
+    assert see("<details><summary>more</summary>hidden <p>text</details>") == "more"
+    assert see("<details open><summary>more</summary>shown</details>") == "more\nshown"
+    assert see("<select></select><details>x</details>") == ""
+
+
 def test_visible_text(spark):
     page = ("<title>no</title><h1>A &amp; B</h1><p>one<p>two<ul><li>a<li>b<ol start=3><li>c</ol></ul><div hidden>no</div>"
             "<table><tr><th>k<th>value<tr><td>long<td>1</table><pre> x\n  y</pre><span style='display:none'>no</span><script>'</p>'</script>end")

@@ -21,7 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from traptally.llm.textblocks import in_small_batches
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NEVER_SHOWN = frozenset("head script style template noscript title iframe object audio video canvas svg select datalist textarea".split())
+NEVER_SHOWN = frozenset("head script style template noscript title iframe object audio video canvas datalist "
+                        # parts of drawings that describe or define what is drawn elsewhere
+                        "desc metadata defs symbol".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
     "h5 h6 header hr html li main menu nav ol p pre section summary table ul".split())
@@ -35,6 +37,7 @@ IMPLIED_ENDS = {
     "td": (_CELL, ("table",)), "th": (_CELL, ("table",)), "tr": (_ROW, ("table",)),
     "thead": (_PART, ("table",)), "tbody": (_PART, ("table",)), "tfoot": (_PART, ("table",)),
     "body": (("head",), ()),
+    "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select", "datalist")),
 }
 TAG_NAME = re.compile(r"<([a-zA-Z][^\s/>]*+)")
 # An attribute up to its value's opening quote, or with its unquoted value. It also matches where there is none.
@@ -58,6 +61,21 @@ class Node:
         return self.tag in NEVER_SHOWN or bool(a) and (
             "hidden" in a or bool(HIDDEN_STYLE.search(a.get("style") or "")) or self.tag == "dialog" and "open" not in a)
 
+    def shown(self) -> list[Node | str]:
+        """The children that a reader sees before touching anything, if the element itself is visible.
+
+        Of closed details that is the summary; of a drop-down list the chosen option, else the first.
+        """
+        if self.tag == "details" and "open" not in self.attributes:
+            return [c for c in self.children if isinstance(c, Node) and c.tag == "summary"][:1]
+        if self.tag == "select":
+            groups = [c.children if isinstance(c, Node) and c.tag == "optgroup" else [c] for c in self.children]
+            options = [c for group in groups for c in group if isinstance(c, Node) and c.tag == "option"]
+            if "multiple" not in self.attributes and (self.attributes.get("size") or "1") in ("0", "1"):
+                return ([c for c in options if "selected" in c.attributes] or options[:1])[-1:]
+            return options
+        return self.children
+
 
 class TreeBuilder:
     """Builds a tree of :class:`Node` and strings from any input, however broken."""
@@ -121,7 +139,8 @@ class TreeBuilder:
                 self.start_tag(name, attributes)
                 if name in RAW:
                     end = re.compile(f"</{name}", re.I).search(html, at)
-                    self.text(html[at:end.start() if end else len(html)])
+                    inside = html[at:end.start() if end else len(html)]
+                    self.text(unescape(inside) if name == "textarea" else inside)
                     at = end.start() if end else len(html)
             elif html.startswith("<!--", start):
                 end = html.find("-->", start + 4)
@@ -299,18 +318,22 @@ def _verbatim(node: Node) -> str:
         elif child.tag == "br":
             found.append("\n")
         elif not child.hidden():
-            left += reversed(child.children)
+            left += reversed(child.shown())
     return "".join(found)
 
 
 def _render(node: Node, page: _Page) -> Step:
-    for child in node.children:
+    for child in node.shown():
         if isinstance(child, str):
             page.text(child)
         elif child.hidden():
             continue
         elif child.tag == "br":
             page.end_line()
+        elif child.tag in ("option", "text", "textarea"):
+            page.text(" ")
+            yield _render(child, page)
+            page.text(" ")
         elif child.tag == "img":
             page.text(f" {child.attributes.get('alt') or ''} ")
         elif child.tag in LISTS or child.tag in ("table", "pre"):
