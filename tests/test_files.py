@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from traptally import schemas
-from traptally.plans import export
+from traptally.operators import scope
+from traptally.plans import export, season
 from traptally.sources import files, tables
 
 
@@ -174,3 +175,18 @@ def test_season_file_is_typed_or_quarantined(spark):
     assert tuple(export.ingest_counts(spark, f"{folder}/out", "season_votes").first()) == (8, 4, 4)
     reasons = Counter(r.reason for r in spark.read.parquet(f"{folder}/out/season_votes_quarantine").collect())
     assert reasons == {"the line does not have 19 cells": 2, "created_at is not a UTC time": 2}
+
+
+def test_published_season_hides_names(spark, data_root):
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    season.write_published_season(spark, f"{data_root}/sf0.001", f"{tmp}/public", f"{tmp}/private")
+    public = files.read_flat_votes(spark, f"{tmp}/public")
+    lookup = tables.read_saved(spark, f"{tmp}/private", schema="user_name string, user_hash string", fmt="csv")
+    assert public.count() == season.publish_season_votes(spark, f"{data_root}/sf0.001").count()
+    assert public.join(lookup, "user_hash", "left_anti").isEmpty()
+
+
+def test_marks_of_one_choice(spark):
+    marks = spark.createDataFrame([("DEER",), ("ELK",), ("NOTHINGHERE",), (None,)], "choice string")
+    assert [r[0] for r in scope.filter_choice(marks, "DEER").collect()] == ["DEER"]
+    assert [r[0] for r in scope.filter_choice(marks, drop_blank=True).collect()] == ["DEER", "ELK", None]
