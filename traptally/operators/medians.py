@@ -47,5 +47,4 @@ def large_groups(rows: DataFrame, key: str, least_rows: int) -> DataFrame | None
     There are at most as many as ``least_rows`` fits into the number of all rows.
     """
     found = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= least_rows).select(key)
-    found = materialize(found, "large_groups")
-    return None if found.isEmpty() else found
+    return None if found.isEmpty() else materialize(found, "large_groups")
