@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
+import random
 import tempfile
 from collections import Counter
 from pathlib import Path
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from traptally import schemas
 from traptally.operators import scope
 from traptally.plans import export, season
-from traptally.sources import files, tables
+from traptally.session import intermediate_tables, materialize
+from traptally.sources import csv_records, files, tables
 
 
 def test_classification_csv_round_trip(spark, data_root):
@@ -190,3 +193,37 @@ def test_marks_of_one_choice(spark):
     marks = spark.createDataFrame([("DEER",), ("ELK",), ("NOTHINGHERE",), (None,)], "choice string")
     assert [r[0] for r in scope.filter_choice(marks, "DEER").collect()] == ["DEER"]
     assert [r[0] for r in scope.filter_choice(marks, drop_blank=True).collect()] == ["DEER", "ELK", None]
+
+
+def test_intermediate_tables_are_freed(spark):
+    rows = spark.range(5)
+    outside = materialize(rows, "outside")
+    with intermediate_tables(spark) as keep_last:
+        first = materialize(rows, "first")
+        second = materialize(first.where("id > 1"), "second")
+        keep_last()
+        assert second.count() == 3
+        third = materialize(second.where("id > 2"), "third")
+        keep_last()
+    folders = [Path(df.inputFiles()[0].removeprefix("file:").removeprefix("//")).parent for df in (outside, first, second, third)]
+    assert [f.exists() for f in folders] == [True, False, False, True]
+    assert (outside.count(), third.count()) == (5, 2)
+
+
+def test_large_csv_files_are_split_anywhere(spark):
+    """Cells with line breaks, quotes and commas come back whole, wherever a file is split between tasks."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    draw = random.Random(2)
+    pieces = ["a", "\n", "\r\n", '"', '""', ",", " ", "é", "\n\n", "x" * 40]
+    rows = [(str(i), "".join(draw.choices(pieces, k=draw.randint(0, 9)))) for i in range(300)]
+    for name, part, quoting, end in (("a", rows[:200], csv.QUOTE_MINIMAL, "\r\n"), ("b", rows[200:], csv.QUOTE_ALL, "\n"), ("c", [], csv.QUOTE_ALL, "\n")):
+        with open(f"{folder}/{name}.csv", "w", newline="") as out:
+            csv.writer(out, quoting=quoting, lineterminator=end).writerows([("id", "a\nheader"), *part])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split_bytes in (23, 200, 1 << 27):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            records = [r.value for r in csv_records.csv_records(spark, folder).collect()]
+            assert sorted(tuple(next(csv.reader(io.StringIO(r, newline="")))) for r in records) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -75,5 +78,34 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    made = _materialized.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Folders written by ``materialize`` inside ``intermediate_tables``, in order.
+_materialized: ContextVar[list[str] | None] = ContextVar("materialized", default=None)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Free the disk space of tables that later steps of a long job no longer read.
+
+    Gives a function that deletes every table that ``materialize`` has written
+    inside the block so far, except the last one. Call it once that table holds
+    all that the next step needs.
+    """
+    made: list[str] = []
+
+    def keep_last() -> None:
+        while len(made) > 1:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    token = _materialized.set(made)
+    try:
+        yield keep_last
+    finally:
+        _materialized.reset(token)
