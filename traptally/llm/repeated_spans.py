@@ -193,15 +193,26 @@ def merged_ranges(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return begins[first], reach[np.append(first[1:], len(begins))[:len(first)] - 1]
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, trigger: int = 32, hot: int = 20_000) -> DataFrame:
+def widened_to_characters(text: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of UTF-8 bytes that take in the whole of the characters at their borders."""
+    data = np.frombuffer(text + b"\0", np.uint8)
+    begins, ends = begins.copy(), ends.copy()
+    for _ in range(3):  # a character has up to three bytes after its first
+        begins -= (data[begins] & 0xC0 == 0x80) & (begins > 0)
+        ends += data[ends] & 0xC0 == 0x80
+    return merged_ranges(begins, ends)
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, trigger: int = 32, hot: int = 20_000, whole_characters: bool = False) -> DataFrame:
     """Cut from every text the bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
     ``docs`` needs ``doc_id`` and ``text``. Texts are UTF-8 bytes, null texts are
     empty, and no string crosses documents. All strings are judged on the input,
     so every copy of a passage goes. Other columns pass through; ``text`` is
     replaced by ``kept`` (binary: a cut may fall inside a character), and
-    ``n_spans``, the number of separate ranges removed, is added. ``hot`` is how
-    many phrases of one trigger a task compares at most.
+    ``n_spans``, the number of separate ranges removed, is added. With
+    ``whole_characters`` a character that a cut would split goes as a whole.
+    ``hot`` is how many phrases of one trigger a task compares at most.
     """
     columns = [c for c in docs.columns if c not in ("text", "kept", "n_spans", "document")]
     text = F.coalesce("text", F.lit(""))
@@ -220,6 +231,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, trigger: int = 32, hot: i
                     numbers.append(0)
                     continue
                 begins, ends = merged_ranges(*(found.field(k).to_numpy() for k in (0, 1)))
+                if whole_characters:
+                    begins, ends = widened_to_characters(value, begins, ends)
                 kept.append(b"".join(value[a:b] for a, b in zip([0, *ends], [*begins, len(value)], strict=True)))
                 numbers.append(len(begins))
             yield pa.RecordBatch.from_arrays(
