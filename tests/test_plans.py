@@ -49,10 +49,20 @@ def test_mark_extraction_uses_generators_not_lambdas(spark, data_root, job):
     assert "Generate" in plan
 
 
-def test_dedup_shuffles_texts_only_for_repeated_keys(spark, data_root):
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that Spark does not broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_dedup_shuffles_texts_only_for_repeated_keys(spark, data_root, large_tables):
     from pyspark.sql import functions as F
     out = engagement.dedup_then_scope(spark, f"{data_root}/sf0.001").agg(F.count_if(F.length("annotations") > 0))
     plan = physical_plan(out)
     single, ranked = plan.split("Window [", 1)[0], plan.split("Window [", 1)[1]
-    assert "LeftAnti" in single and "SortAggregate" not in plan
-    assert "BroadcastHashJoin" in ranked
+    assert "BroadcastHashJoin" in single and "SortMergeJoin" not in plan
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "bitmap_construct_agg" not in line]
+    assert "WindowGroupLimit" in ranked and "BroadcastHashJoin" in ranked

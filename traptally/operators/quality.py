@@ -213,7 +213,7 @@ def score_marks(marks: DataFrame, skill: DataFrame, prior_marks: float = 2.0) ->
     everyone = own.groupBy("choice").agg(((F.sum("__right") + 1) / (F.sum("__n") + 2)).alias("__all"))
     score = ((F.coalesce("__right", F.lit(0)) + prior_marks * F.coalesce("__all", F.lit(0.5)))
              / (F.coalesce("__n", F.lit(0)) + prior_marks))
-    return (marks.join(own, ["user_name", "choice"], "left").join(everyone, "choice", "left")
+    return (marks.join(own, ["user_name", "choice"], "left").join(F.broadcast(everyone), "choice", "left")
                  .select(*[marks[c] for c in marks.columns], score.alias("score")))
 
 
