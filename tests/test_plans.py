@@ -66,3 +66,9 @@ def test_dedup_shuffles_texts_only_for_repeated_keys(spark, data_root, large_tab
     assert "BroadcastHashJoin" in single and "SortMergeJoin" not in plan
     assert not [line for line in plan.splitlines() if "SortAggregate" in line and "bitmap_construct_agg" not in line]
     assert "WindowGroupLimit" in ranked and "BroadcastHashJoin" in ranked
+
+
+def test_shortcut_boxes_are_joined_without_a_shuffle(spark, data_root, large_tables):
+    plan = physical_plan(matrix.shortcut_flags(spark, f"{data_root}/sf0.001"))
+    rows_with_boxes = next(line for line in plan.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in rows_with_boxes
