@@ -104,6 +104,8 @@ def test_accounts_with_equal_answers(spark):
     keys = AC.answer_keys(spark.createDataFrame([tuple(r[c] for c in schemas.CLASSIFICATION_COLUMNS) for r in rows], schemas.CLASSIFICATIONS))
     found = {(least, *r) for least, percent in ((10, 80), (5, 30)) for r in AC.same_answer_accounts(keys, least, percent).collect()}
     assert found == expected and any(x[:3] == (10, "u0", "u1") for x in expected)
+    for crowd in (0, 8):  # all or some subjects have more accounts
+        assert {(5, *r) for r in AC.same_answer_accounts(keys, 5, 30, crowd).collect()} == {x for x in expected if x[0] == 5}
 
 
 def test_occupancy_reaches_the_best_likelihood(spark):

@@ -30,42 +30,56 @@ def answer_keys(rows: DataFrame, blank: str = X.BLANK_CHOICE) -> DataFrame:
     choices = F.array_sort(F.array_distinct(F.transform("marks", lambda m: m["choice"])))
     details = F.array_sort(F.array_distinct(F.transform("marks", detail)))
     found = rows.select(C.subject_id().alias("subject_id"), "user_name", marks.alias("marks")).filter(F.col("subject_id").isNotNull() & (F.size("marks") > 0))
-    return found.select("subject_id", "user_name", F.md5(F.to_json(choices)).alias("answer"), F.md5(F.to_json(details)).alias("details"),
+    return found.select("subject_id", "user_name", F.unhex(F.md5(F.to_json(choices))).alias("answer"), F.unhex(F.md5(F.to_json(details))).alias("details"),
                         (choices == F.array(F.lit(blank))).alias("is_blank"))
 
 
-def same_answer_accounts(answers: DataFrame, min_shared: int = 10, same_percent: int = 80) -> DataFrame:
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Per pair of accounts, how many subjects they share and answer alike; ``a`` and ``b`` are their answers to one."""
+    return pairs.filter(~(F.col("a.is_blank") & F.col("b.is_blank"))).groupBy("user_a", "user_b").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.count_if(F.col("a.answer") == F.col("b.answer")).alias("n_same"),
+        F.count_if(F.col("a.details") == F.col("b.details")).alias("n_identical"),
+        F.min(F.least("a.n_crowded", "b.n_crowded")).alias("n_crowded"))
+
+
+def same_answer_accounts(answers: DataFrame, min_shared: int = 10, same_percent: int = 80, crowd: int = 100) -> DataFrame:
     """Pairs of accounts with at least ``min_shared`` shared subjects and equal answers on ``same_percent`` % of them.
 
     ``answers`` has one row per subject and account, as ``answer_keys`` gives them.
     Subjects that both call blank are not shared.
 
-    Such a pair gives at least k equal answers. If each account leaves out its k - 1
-    most common answers, a pair still has one in common, so only accounts that meet
-    in one of the others are compared. Answers that very many accounts give, such as
-    those on a tutorial photo, are thereby left out first. A pair is compared on the
-    subjects of the account that has fewer.
+    Accounts are compared subject by subject, which is little work as a subject has few
+    answers. Subjects with more than ``crowd`` accounts, such as a tutorial photo, come
+    after: only for pairs that these can still bring over the limits, and for pairs with
+    k equal answers there. If each account leaves out its k - 1 most common answers to such
+    subjects, the latter still have one in common, so only accounts that meet in one of the
+    others are compared.
     """
     least = -(-min_shared * same_percent // 100)
-    busy = answers.groupBy("user_name").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= min_shared)
-    rows = materialize(answers.join(busy, "user_name"), "answers")
-    telling = rows.filter(~F.col("is_blank"))
-    common = telling.groupBy("subject_id", "answer").agg(F.count(F.lit(1)).alias("given")).filter("given > 1")
-    shown = materialize(telling.join(common, ["subject_id", "answer"]).select("subject_id", "answer", "user_name", "n_rows", "given"), "common_answers")
+    answers = materialize(answers, "answers")
+    sizes = answers.groupBy("subject_id").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
+    sized = answers.join(sizes, "subject_id")
+    busy = sized.groupBy("user_name").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("crowded").alias("n_crowded")).filter(F.col("n_rows") >= min_shared)
+    rows = materialize(sized.join(busy.drop("n_rows"), "user_name"), "busy_answers")
+
+    def side(of: DataFrame, name: str) -> DataFrame:
+        return of.select("subject_id", F.col("user_name").alias(f"user_{name}"), F.struct("answer", "details", "is_blank", "n_crowded").alias(name))
+
+    few, many = rows.filter(~F.col("crowded")), rows.filter("crowded")
+    usual = _compared(side(few, "a").join(side(few, "b"), "subject_id").filter(F.col("user_a") < F.col("user_b")))
+    most = [F.col(c) + F.col("n_crowded") for c in ("n_shared", "n_same")]
+    within_reach = (most[0] >= min_shared) & (100 * most[1] >= same_percent * most[0])
+    usual = materialize(usual.filter(within_reach | (F.col("n_crowded") >= least)), "account_pairs")
+
+    telling = many.filter(~F.col("is_blank") & (F.col("n_crowded") >= least))
+    given = telling.groupBy("subject_id", "answer").agg(F.count(F.lit(1)).alias("given")).filter("given > 1")
     rank = F.row_number().over(Window.partitionBy("user_name").orderBy(F.col("given").desc(), "subject_id"))
-    left_out = shown.withColumn("rank", rank).filter(F.col("rank") < least).select("user_name", "subject_id")
-    kept = materialize(shown.join(left_out, ["user_name", "subject_id"], "left_anti"), "telling_answers")
-    fewer = F.struct("n_rows", "user_name")
-    one = kept.select("subject_id", "answer", F.col("user_name").alias("small"), fewer.alias("a"))
-    two = kept.select("subject_id", "answer", F.col("user_name").alias("large"), fewer.alias("b"))
-    pairs = one.join(two, ["subject_id", "answer"]).filter(F.col("a") < F.col("b")).select("small", "large").distinct()
-
-    def side(name: str) -> DataFrame:
-        return rows.select("subject_id", F.col("user_name").alias(name), F.struct("answer", "details", "is_blank").alias(f"of_{name}"))
-
-    shared = pairs.join(side("small"), "small").join(side("large"), ["large", "subject_id"]).filter(~(F.col("of_small.is_blank") & F.col("of_large.is_blank")))
-    counts = shared.groupBy("small", "large").agg(
-        F.count(F.lit(1)).alias("n_shared"), F.count_if(F.col("of_small.answer") == F.col("of_large.answer")).alias("n_same"),
-        F.count_if(F.col("of_small.details") == F.col("of_large.details")).alias("n_identical"))
-    return counts.filter((F.col("n_shared") >= min_shared) & (100 * F.col("n_same") >= same_percent * F.col("n_shared"))).select(
-        F.least("small", "large").alias("user_a"), F.greatest("small", "large").alias("user_b"), "n_shared", "n_same", "n_identical")
+    kept = telling.join(given, ["subject_id", "answer"]).withColumn("rank", rank).filter(F.col("rank") >= least)
+    kept = materialize(kept.select("subject_id", "answer", "user_name"), "telling_answers")
+    met = kept.withColumnRenamed("user_name", "user_a").join(kept.withColumnRenamed("user_name", "user_b"), ["subject_id", "answer"])
+    pairs = usual.filter("n_crowded > 0").select("user_a", "user_b").union(met.filter("user_a < user_b").select("user_a", "user_b")).distinct()
+    crowded = _compared(pairs.join(side(many, "a"), "user_a").join(side(many, "b"), ["user_b", "subject_id"]))
+
+    numbers = ["n_shared", "n_same", "n_identical"]
+    total = usual.unionByName(crowded).groupBy("user_a", "user_b").agg(*[F.sum(c).alias(c) for c in numbers])
+    return total.filter((F.col("n_shared") >= min_shared) & (100 * F.col("n_same") >= same_percent * F.col("n_shared")))
