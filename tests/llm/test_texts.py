@@ -185,6 +185,14 @@ def test_differences_from_the_library_are_errors(tokenizer_dir):
         codec.encode_batch(["text"])
 
 
+def test_every_text_of_a_batch_is_compared(tokenizer_dir):
+    codec = sentencepiece_codec.PieceCodec(sentencepiece_codec.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model")), verify=True)
+    normalized = codec.normalized
+    codec.normalized = lambda text: "\u2581other" if text == "wrong" else normalized(text)
+    with pytest.raises(ValueError, match="normalizer"):
+        codec.encode_batch(["right", "right", "wrong"])
+
+
 def test_chat_layouts_become_one_template(spark):
     # made-up records in three layouts, read into one wide schema
     wide = ("id long, messages array<struct<role:string,content:string>>, prompt string, response string, instruction string, input string, "

@@ -99,7 +99,7 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """The SentencePiece token ids of every document: ``doc_id``, ``n_tokens`` and ``ids``.
 
     The model file is read from ``tokenizer_dir``, by default the folder named by
-    the environment variable TOKENIZER_DIR. Tasks check the words they meet
+    the environment variable TOKENIZER_DIR. Tasks check the ids of every text
     against the SentencePiece library.
     """
     model = sentencepiece_codec.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -105,8 +105,8 @@ class PieceCodec:
     """Encodes and decodes like the SentencePiece model in ``data``.
 
     With ``verify``, every new word (or text, where words can't be told apart)
-    is encoded by the SentencePiece library too, and so is every hundredth text
-    of a batch as it came; a difference is an error.
+    is encoded by the SentencePiece library too, and so is every text as it came; a
+    difference is an error.
     """
 
     def __init__(self, data: bytes, verify: bool = False):
@@ -175,10 +175,10 @@ class PieceCodec:
             raise ValueError("the rebuilt tokenizer differs from the model")
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. With ``verify``, some texts are compared as they came, before normalising."""
+        """Token ids of each text. With ``verify``, all texts are compared as they came, before normalising."""
         found = self._encode_batch(texts)
         if self.reference:
-            for text, ids in zip(texts[::100], found[::100], strict=True):
+            for text, ids in zip(texts, found, strict=True):
                 if not np.array_equal(self.reference.encode(text), ids):
                     raise ValueError("the rebuilt normalizer or tokenizer differs from the model")
         return found
@@ -232,7 +232,7 @@ def read_model(path: str) -> bytes:
 def encode_texts(docs: DataFrame, model: bytes, keep: list[str], verify: bool = False) -> DataFrame:
     """The columns ``keep`` and ``ids``, the token ids of each row's whole ``text``; a null text has none.
 
-    ``verify`` makes each task compare the words it meets with the SentencePiece library.
+    ``verify`` makes each task compare the ids of all its texts with those of the SentencePiece library.
     """
     carried = in_small_batches(docs).select(*[c for c in keep if c != "ids"], F.col("text").alias("_text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
