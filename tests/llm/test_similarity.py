@@ -143,6 +143,18 @@ def test_packing_respects_every_capacity(spark, capacities):
         assert len(sequences) == sum(n > 32 for n in lengths) + -(-lengths.count(30) // 2)
 
 
+def test_packing_does_not_shuffle_the_pieces(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for pieces from many tasks
+    try:
+        placed = packing.pack(spark.range(300).selectExpr("id AS doc_id", "int(1 + id % 9) AS length").repartition(7), packing.Capacities(tokens=16))
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan and "Join" not in plan
+    assert placed.count() == placed.select("sequence_id", "offset").distinct().count() == 300
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert jaccard_join.similar_documents(docs)[1].count() == 0

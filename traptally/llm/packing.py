@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
@@ -209,32 +209,33 @@ def pack(pieces: DataFrame, capacities: Capacities | None = None) -> DataFrame:
     ``pieces`` needs a column ``length`` of at least 1 and at most the token
     capacity. All other columns pass through; ``sequence_id`` and ``offset`` are
     replaced if present. The numbered rows are written once to the shared
-    checkpoint folder, so that repeated tasks can't change a place.
+    checkpoint folder, so that repeated tasks can't change a place. Each task gets
+    the counts by length of all tasks (8 KB for each at 1,024 tokens), so the pieces
+    themselves are neither sorted nor shuffled.
     """
     capacities = capacities or Capacities()
     rows = materialize(_numbered(pieces.drop("sequence_id", "offset")), "pieces")
-    counts = rows.groupBy("_part", "length").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    first = materialize(counts.select("_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_first"), "n"), "ranks")
-    histogram = np.zeros(capacities.tokens + 1, np.int64)
-    for row in first.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row for each length
-        histogram[row.length] = row.n
-    plan = rows.sparkSession.sparkContext.broadcast(plan_sequences(histogram, capacities))
+    counts = rows.groupBy("_part", "length").agg(F.count("*").alias("n")).toArrow()
+    part, length, n = (counts.column(c).to_numpy() for c in ("_part", "length", "n"))
+    made = np.zeros((part.max(initial=-1) + 1, capacities.tokens + 1), np.int64)
+    made[part, length] = n
+    # by task and length, how many pieces of that length earlier tasks made
+    before = made.cumsum(axis=0) - made
+    plan = rows.sparkSession.sparkContext.broadcast((before, plan_sequences(made.sum(axis=0), capacities)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = plan.value
+        before, runs = plan.value
         # one ascending number for length and rank
         width = int(max(runs["rank"].max(initial=0), 1) + runs["times"].max(initial=0) + 1)
         keys = runs["length"] * width + runs["rank"]
         for batch in batches:
-            length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False).astype(np.int64)
-                            for c in ("length", "_rank"))
+            length, part, nth = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False).astype(np.int64)
+                                 for c in ("length", "_part", "_nth"))
+            rank = before[part, length] + nth
             run = np.searchsorted(keys, length * width + rank, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(runs["sequence"][run] + rank - runs["rank"][run]), pa.array(runs["offset"][run])],
-                names=[*batch.schema.names[:-1], "sequence_id", "offset"])
+                [*batch.columns[:-2], pa.array(runs["sequence"][run] + rank - runs["rank"][run]), pa.array(runs["offset"][run])],
+                names=[*batch.schema.names[:-2], "sequence_id", "offset"])
 
-    kept = [c for c in rows.columns if c not in ("_part", "_nth")]
-    ranked = rows.join(first.drop("n"), ["_part", "length"]).select(*kept, (F.col("_first") + F.col("_nth")).alias("_rank"))
-    schema = StructType([*ranked.schema.fields[:-1], StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.mapInArrow(place, schema)
+    schema = StructType([*rows.schema.fields[:-2], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return rows.mapInArrow(place, schema)
