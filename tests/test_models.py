@@ -56,6 +56,21 @@ def test_error_rates_equal_a_plain_version(spark):
     assert ER.most_probable(*[x if i != 1 else frame.limit(0) for i, x in enumerate(ER.learn_error_rates(frame.limit(0), 3))]).count() == 0
 
 
+def test_error_rates_travel_by_volunteer_and_choice_not_by_vote(spark):
+    votes = spark.range(4000).selectExpr("id % 2000 AS subject_id", "concat('u', id div 2000) AS user_name", "int(id % 3) AS given")
+    placed = ER._in_blocks(votes, 3).toPandas()
+    blocks = placed.block.nunique()
+    assert blocks > 1 and (placed.groupby("subject_id").block.nunique() == 1).all()
+    entries = placed[["block", "entry", "user_name", "given"]].drop_duplicates()
+    assert len(entries) == len(entries[["block", "entry"]].drop_duplicates()) == blocks * 2 * 3
+    own = spark.createDataFrame(placed[["block", "subject_id", "entry"]])
+    messages = [(*map(int, r[:2]), r[2], int(r[3]), None) for r in entries.itertuples(index=False)]
+    messages += [(b, -1, None, -1, None) for b in range(blocks)]
+    seen = ER._seen(own, spark.createDataFrame(messages, ER.MESSAGE), 3, first=True).collect()
+    assert len(seen) == len(messages)
+    assert sum(sum(r.numbers) for r in seen if r.given >= 0) == pytest.approx(4000)
+
+
 def test_ties_prefer_species_to_blank(spark):
     votes = spark.createDataFrame([(1, "a", "NOTHINGHERE"), (1, "b", "OWL"), (1, "c", "ELK")], "subject_id long, user_name string, choice string")
     truth, _, choices = ER.learn_error_rates(votes, 0)
