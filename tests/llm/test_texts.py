@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -193,6 +194,21 @@ def test_every_text_of_a_batch_is_compared(tokenizer_dir):
         codec.encode_batch(["right", "right", "wrong"])
 
 
+def test_the_library_encodes_each_text_once(tokenizer_dir):
+    codec = sentencepiece_codec.PieceCodec(sentencepiece_codec.read_model(os.path.join(tokenizer_dir, "piece_bpe_32k.model")), verify=True)
+    library, encoded = codec.reference, []
+    codec.reference = SimpleNamespace(encode=lambda text, **options: (encoded.append(text), library.encode(text, **options))[1])
+    texts = ["", "two words", " \u2581 ends with spaces  ", "", "two words \u2e31\u2581\u2581x", "日本語 🎉🎉", ""]
+    for batch in (texts, [], [""], texts[::-1]):
+        encoded.clear()
+        found = codec.encode_batch(batch)
+        assert encoded == batch
+        assert [ids.tolist() for ids in found] == [library.encode(text) for text in batch]
+    codec.decode = lambda ids: "other"
+    with pytest.raises(ValueError, match="tokenizer"):
+        codec.encode_batch(["unknown so far"])
+
+
 def test_chat_layouts_become_one_template(spark):
     # made-up records in three layouts, read into one wide schema
     wide = ("id long, messages array<struct<role:string,content:string>>, prompt string, response string, instruction string, input string, "

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from traptally.llm.textblocks import in_small_batches
+from traptally.llm.textblocks import in_small_batches, utf8_buffers
 
 SPACE = "▁"
 # Values of the fields "type" of a piece and "model_type" of the trainer.
@@ -56,6 +56,17 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         at += size
 
 
+def _word_starts(data: np.ndarray, texts_at: np.ndarray) -> np.ndarray:
+    """Where words start in the UTF-8 bytes of marked texts, and the end: at each text and each run of markers."""
+    first, second, third = SPACE.encode()
+    at = np.flatnonzero(data == first)
+    at = at[(data[at + 1] == second) & (data[at + 2] == third)]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[at[np.diff(at, prepend=-9) != 3]] = True
+    starts[texts_at] = True
+    return np.flatnonzero(starts)
+
+
 @dataclass
 class PieceModel:
     """What a model file says: pieces with score and type, and how texts are normalised."""
@@ -104,9 +115,9 @@ def _merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
 class PieceCodec:
     """Encodes and decodes like the SentencePiece model in ``data``.
 
-    With ``verify``, every new word (or text, where words can't be told apart)
-    is encoded by the SentencePiece library too, and so is every text as it came; a
-    difference is an error.
+    With ``verify``, every text is encoded by the SentencePiece library too, as
+    it came, and every new word (or text, where words can't be told apart) is
+    decoded again; a difference is an error.
     """
 
     def __init__(self, data: bytes, verify: bool = False):
@@ -130,7 +141,6 @@ class PieceCodec:
         self.bytes = {i: int(p[3:5], 16) for i, (p, _, kind) in enumerate(m.pieces) if kind == BYTE}
         self.silent = {i for i, (_, _, kind) in enumerate(m.pieces) if kind == CONTROL}
         self.unknown = unknown
-        self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self.marked = np.array([p.startswith(SPACE) for p in names])
         self.plain = np.array([kind in (NORMAL, USER_DEFINED, UNUSED) for _, _, kind in m.pieces])
         self.texts = [p.replace(SPACE, " ") for p in names]
@@ -146,56 +156,64 @@ class PieceCodec:
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Joined into a few texts they take half the time, and several threads share them."""
         alone = re.compile(f"[^{SPACE}]|{SPACE}(?:{SPACE}|$)").match  # their first token can't be told by its marker
-        joined = [w for w in words if not alone(w)]
+        joined, rest = [], []
+        for word in words:
+            (rest if alone(word) else joined).append(word)
         parts = [joined[i:i + 20_000] for i in range(0, len(joined), 20_000)]
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(["".join(p) for p in parts], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, np.int32)
-            self._compare("".join(part), ids)
+            self._check_decoding("".join(part), ids)
             ends = np.append(np.flatnonzero(self.marked[ids])[1:], len(ids)) * 4
             data, start = ids.tobytes(), 0
             for text, end in zip(part, ends.tolist(), strict=True):
                 self.known[text] = data[start:end]
                 start = end
-        rest = [w for w in words if alone(w)]
         for text, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, np.int32)
             if text == SPACE:  # no text is a single marker, but one can end with it
                 before = f"{SPACE}a"
-                self._compare(before + text, np.append(self.tokenizer.encode(before, add_special_tokens=False).ids, ids))
+                self._check_decoding(before + text, np.append(self.tokenizer.encode(before, add_special_tokens=False).ids, ids))
             else:
-                self._compare(text, ids)
+                self._check_decoding(text, ids)
             self.known[text] = ids.tobytes()
 
-    def _compare(self, marked: str, ids: np.ndarray) -> None:
-        """Check the ids of a normalised text, and that they decode to it."""
-        if not self.reference:
-            return
-        text = marked.replace(SPACE, " ")[self.model.add_dummy_prefix:]
-        if not np.array_equal(self.reference.encode(text), ids) or self.decode(ids) != text:
+    def _check_decoding(self, marked: str, ids: np.ndarray) -> None:
+        """With ``verify``, check that the ids of a normalised text decode to it."""
+        if self.reference and self.decode(ids) != marked.replace(SPACE, " ")[self.model.add_dummy_prefix:]:
             raise ValueError("the rebuilt tokenizer differs from the model")
 
+    def _compare(self, text: str, ids: np.ndarray) -> None:
+        """Check the ids of a whole text, as it came before normalising."""
+        if not np.array_equal(self.reference.encode(text, out_type="numpy"), ids):
+            raise ValueError("the rebuilt normalizer or tokenizer differs from the model")
+
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. With ``verify``, all texts are compared as they came, before normalising."""
+        """Token ids of each text. With ``verify``, all of them are compared with those of the library."""
         found = self._encode_batch(texts)
         if self.reference:
             for text, ids in zip(texts, found, strict=True):
-                if not np.array_equal(self.reference.encode(text), ids):
-                    raise ValueError("the rebuilt normalizer or tokenizer differs from the model")
+                self._compare(text, ids)
         return found
 
     def _encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """Words that were met before are looked up."""
+        """Each different word of the batch is looked up once, and encoded if it wasn't met before."""
         marked = [self.normalized(text) for text in texts]
         if not self.by_word:
             whole = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
             for text, ids in zip(marked, whole, strict=True):
-                self._compare(text, ids)
+                self._check_decoding(text, ids)
             return whole
-        words = [self.split(text) for text in marked]
+        data, texts_at = utf8_buffers(pa.array(marked, pa.large_string()))
+        words_at = _word_starts(data, texts_at)
+        words = pa.LargeStringArray.from_buffers(len(words_at) - 1, pa.py_buffer(words_at), pa.py_buffer(data)).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self._learn(list({w for found in words for w in found} - self.known.keys()))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32) for found in words]
+        self._learn([w for w in different if w not in self.known])
+        encoded = pa.array([self.known[w] for w in different], pa.large_binary()).take(words.indices)
+        ids, ids_at = utf8_buffers(encoded)
+        ends = ids_at[np.searchsorted(words_at, texts_at)] // 4
+        return np.split(ids.view(np.int32), ends[1:-1]) if texts else []
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of token ids: bytes are joined, markers become spaces and the one put in front goes."""
